@@ -14,6 +14,9 @@ from ..functions.columns import present
 from ..operators import context as C
 from ..operators import detail as D
 from ..sources import event_logs as E
+from ..sources import feeds as FD
+from . import downloads as DL
+from . import videos as V
 from . import summaries as S
 from .base import Inputs
 
@@ -170,3 +173,74 @@ def user_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def content_item_device_daily(spark: SparkSession, root: str) -> DataFrame:
     return S.content_item_device_daily(_inputs(spark, root).ctx)
+
+
+# ---- store, install, attribution and ad-spend feeds -----------------------------------------------
+
+def load_ios_sales(spark: SparkSession, root: str) -> DataFrame:
+    return FD.load_ios_sales(_inputs(spark, root).t.ios_sales_report)
+
+
+def load_android_installs(spark: SparkSession, root: str) -> DataFrame:
+    return FD.load_android_installs(_inputs(spark, root).t.android_installs)
+
+
+def load_attributed_installs(spark: SparkSession, root: str) -> DataFrame:
+    return FD.load_attributed_installs(_inputs(spark, root).t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
+
+
+def load_ad_spend(spark: SparkSession, root: str) -> DataFrame:
+    return FD.load_ad_spend(_inputs(spark, root).t.ad_spend)
+
+
+def store_units_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return DL.store_units_breakdown(load_ios_sales(spark, root))
+
+
+def top_countries_by_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return DL.top_countries_by_downloads(load_ios_sales(spark, root))
+
+
+def build_download_detail(spark: SparkSession, root: str) -> DataFrame:
+    return DL.build_download_detail(load_ios_sales(spark, root), load_android_installs(spark, root))
+
+
+def download_daily(spark: SparkSession, root: str) -> DataFrame:
+    return DL.download_daily(build_download_detail(spark, root))
+
+
+def densify_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return DL.densify_daily_metrics(spark, download_daily(spark, root))
+
+
+def attributed_download_daily(spark: SparkSession, root: str) -> DataFrame:
+    return DL.attributed_download_daily(spark, load_attributed_installs(spark, root))
+
+
+# ---- videos ------------------------------------------------------------------------------------------
+
+def _videos(spark: SparkSession, root: str):
+    t = _inputs(spark, root).t
+    return V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots)
+
+
+def conform_video_sources(spark: SparkSession, root: str) -> DataFrame:
+    return _videos(spark, root)[0]
+
+
+def latest_snapshot_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return V.latest_snapshot_per_day(_videos(spark, root)[1])
+
+
+def video_first_positive_day(spark: SparkSession, root: str) -> DataFrame:
+    return V.video_first_positive_day(latest_snapshot_per_day(spark, root))
+
+
+def relevant_videos(spark: SparkSession, root: str) -> DataFrame:
+    catalog, snaps = _videos(spark, root)
+    return V.relevant_videos(catalog, snaps)
+
+
+def video_daily(spark: SparkSession, root: str) -> DataFrame:
+    catalog, snaps = _videos(spark, root)
+    return V.video_daily(catalog, snaps)
