@@ -17,6 +17,7 @@ from ..sources import event_logs as E
 from ..sources import feeds as FD
 from . import downloads as DL
 from . import videos as V
+from . import reports as R
 from . import summaries as S
 from .base import Inputs
 
@@ -244,3 +245,90 @@ def relevant_videos(spark: SparkSession, root: str) -> DataFrame:
 def video_daily(spark: SparkSession, root: str) -> DataFrame:
     catalog, snaps = _videos(spark, root)
     return V.video_daily(catalog, snaps)
+
+
+# ---- visitors, retention and reports ---------------------------------------------------------------
+
+def _daily_summaries(i: Inputs):
+    """device_daily and user_daily over every business day (retention looks one day past the range)."""
+    ctx = i.ctx
+    dev = S.device_daily(ctx, S.first_active(ctx, "prop_device_id"), None, None)
+    usr = S.user_daily(ctx, S.first_active(ctx, "prop_user_id"), None, None)
+    return dev, usr
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return R.cohort_retention(_inputs(spark, root).ctx)
+
+
+def monthly_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return R.monthly_active_visitors(spark, _inputs(spark, root).ctx)
+
+
+def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_daily_visitors(_inputs(spark, root).ctx)
+
+
+def approx_monthly_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return R.approx_monthly_active_visitors(R.daily_visitor_sketches(_inputs(spark, root).ctx))
+
+
+def session_duration_daily(spark: SparkSession, root: str) -> DataFrame:
+    return R.session_duration_daily(_inputs(spark, root).ctx)
+
+
+def distinct_view_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (visitor, post) pairs and visitors per day and channel, over channel views."""
+    rows = C.resolve_channel(_inputs(spark, root).ctx, params.COL5).filter(
+        F.col("event_name").isin(*params.COL5) & F.col("visitor_id").isNotNull() & F.col("post_code").isNotNull()
+        & F.col("module").isNotNull() & F.col("column_id").isNotNull() & F.col("dt").isNotNull())
+    keys = ["dt", "module", "column_id"]
+    pairs = rows.select(*keys, "visitor_id", "post_code").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("pairs"))
+    vis = rows.select(*keys, "visitor_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("visitors"))
+    return pairs.join(vis, keys)
+
+
+def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
+    return R.dedupe_posts(_inputs(spark, root).t.posts)
+
+
+def dedupe_channels(spark: SparkSession, root: str) -> DataFrame:
+    return R.dedupe_channels(_inputs(spark, root).t.channels)
+
+
+def report_daily_total(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_daily_total(*_daily_summaries(_inputs(spark, root)))
+
+
+def report_daily_new(spark: SparkSession, root: str) -> DataFrame:
+    dev, usr = _daily_summaries(_inputs(spark, root))
+    return R.report_daily_new(dev, usr, download_daily(spark, root))
+
+
+def report_tryon_confirm(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_tryon_confirm(spark, _inputs(spark, root).ctx)
+
+
+def report_tryon_add_cart(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_tryon_add_cart(spark, _inputs(spark, root).ctx)
+
+
+def report_post_tryon_confirm(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return R.report_post_tryon_confirm(i.ctx, i.t.posts)
+
+
+def report_product_tryon(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_product_tryon(_inputs(spark, root).ctx)
+
+
+def report_home_module(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_home_module(spark, _inputs(spark, root).ctx)
+
+
+def weighted_rate_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return R.weighted_rate_rollup(report_home_module(spark, root))
+
+
+def report_duration_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_duration_frequency(spark, _inputs(spark, root).ctx)

@@ -18,8 +18,14 @@ from .. import params
 from ..functions.columns import item_key, present
 
 
-def in_days(df: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
-    return df.filter(F.col("dt").between(F.lit(first), F.lit(last)))
+def in_days(df: DataFrame, first: _dt.date | None, last: _dt.date | None) -> DataFrame:
+    """Rows whose dt lies in [first, last]; None leaves that end open (NULL days always drop)."""
+    cond = F.col("dt").isNotNull()
+    if first is not None:
+        cond = cond & (F.col("dt") >= F.lit(first))
+    if last is not None:
+        cond = cond & (F.col("dt") <= F.lit(last))
+    return df.filter(cond)
 
 
 def first_active(ctx: DataFrame, key: str) -> DataFrame:
