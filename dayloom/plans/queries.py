@@ -16,6 +16,7 @@ from ..operators import detail as D
 from ..sources import event_logs as E
 from ..sources import feeds as FD
 from . import downloads as DL
+from . import engagement as G
 from . import videos as V
 from . import reports as R
 from . import summaries as S
@@ -332,3 +333,39 @@ def weighted_rate_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def report_duration_frequency(spark: SparkSession, root: str) -> DataFrame:
     return R.report_duration_frequency(spark, _inputs(spark, root).ctx)
+
+
+# ---- attribution and engagement -----------------------------------------------------------------------
+
+def last_touch_follows(spark: SparkSession, root: str) -> DataFrame:
+    return G.last_touch_follows(_inputs(spark, root).ctx)
+
+
+def backfill_actions_from_view(spark: SparkSession, root: str) -> DataFrame:
+    return G.backfill_actions_from_view(_inputs(spark, root).ctx)
+
+
+def attribute_follow_creator(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return G.attribute_follow_creator(i.ctx, i.t.posts)
+
+
+def report_content_performance(spark: SparkSession, root: str) -> DataFrame:
+    return G.report_content_performance(_inputs(spark, root).ctx)
+
+
+def report_post_performance(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return G.report_post_performance(i.ctx, i.t.posts, i.t.channels)
+
+
+def report_column_performance(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return G.report_column_performance(i.ctx, i.t.posts, i.t.channels)
+
+
+def report_investor(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    dev, usr = _daily_summaries(i)
+    return R.report_investor(spark, video_daily(spark, root), attributed_download_daily(spark, root), dev, usr,
+                             S.content_item_device_daily(i.ctx, None, None))

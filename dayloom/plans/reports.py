@@ -304,3 +304,51 @@ def weighted_rate_rollup(home: DataFrame) -> DataFrame:
         F.sum(F.col("click_rate").cast("double") * F.col("module_exposure_uv")).alias("_w"))
     return agg.select("module", "exposure_uv", F.when(F.col("exposure_uv") > 0, F.col("_w") / F.col("exposure_uv"))
                       .otherwise(F.lit(0.0)).alias("click_rate"))
+
+
+# ---- cross-source scorecard -------------------------------------------------------------------------
+
+def report_investor(spark: SparkSession, videos: DataFrame, attributed: DataFrame, device_daily: DataFrame,
+                    user_daily: DataFrame, items: DataFrame, first: _dt.date = params.FIRST_DAY,
+                    last: _dt.date = params.LAST_DAY, as_of: _dt.date = params.AS_OF) -> DataFrame:
+    """Videos, attributed downloads, devices, users, time spent, content click-through and user retention per day.
+
+    Each source is reduced to one row per day before the day-grid joins, so the
+    joins handle days, not events.
+    """
+    vid = videos.groupBy("dt").agg(
+        F.count_distinct(F.when(F.col("is_new_video"), F.col("video_key"))).alias("new_video_count"),
+        F.count_distinct(F.when(F.col("is_active_video"), F.col("video_key"))).alias("active_video_count"),
+        F.sum("daily_view_increment").alias("new_video_view_count"))
+    dev = device_daily.groupBy("dt").agg(
+        F.count_distinct(F.when(F.col("is_new_device"), F.col("prop_device_id"))).alias("new_device_count"),
+        F.count_distinct("prop_device_id").alias("active_device_count"),
+        F.count_distinct(F.when(F.col("platform") != "h5", F.col("prop_device_id"))).alias("_app_devices"),
+        F.sum("session_duration_sec").alias("_dur"))
+    usr = user_daily.select("dt", F.col("prop_user_id").alias("visitor_id")).distinct()
+    users = usr.groupBy("dt").agg(F.count(F.lit(1)).alias("active_registered_user_count"))
+    back = returners(usr, (1, 7)).groupBy("dt").pivot("offset", [1, 7]).agg(F.first("returned"))
+    content = items.groupBy("dt").agg(F.sum("exposure_item_count").alias("_exp"), F.sum("click_item_count").alias("_clk"))
+    j = (day_spine(spark, first, last).join(vid, "dt", "left").join(attributed, "dt", "left").join(dev, "dt", "left")
+         .join(users, "dt", "left").join(back, "dt", "left").join(content, "dt", "left"))
+    views = F.coalesce("new_video_view_count", _z())
+    active_v = F.coalesce("active_video_count", _z())
+    downloads = F.coalesce("new_download_count", _z())
+    active_d = F.coalesce("active_device_count", _z())
+    cohort = F.coalesce("active_registered_user_count", _z())
+    exp = F.coalesce("_exp", _z())
+    clk = F.coalesce("_clk", _z())
+    return j.select(
+        "dt", _zero("new_video_count"), active_v.alias("active_video_count"), views.alias("new_video_view_count"),
+        ratio(views, active_v).alias("avg_video_view_count"),
+        downloads.alias("new_download_count"),
+        ratio(downloads, views).alias("play_download_conversion_rate"),
+        ratio(downloads, active_v).alias("avg_video_download_conversion_count"),
+        _zero("new_device_count"), active_d.alias("active_device_count"), cohort.alias("active_registered_user_count"),
+        ratio(F.coalesce("_dur", F.lit(0.0)), F.coalesce("_app_devices", _z())).alias("avg_duration_sec"),
+        ratio(exp, active_d).alias("avg_content_exposure_count"),
+        ratio(clk, active_d).alias("avg_content_click_count"),
+        ratio(clk, exp).alias("content_ctr"),
+        mature_ratio(F.coalesce(F.col("1"), _z()), cohort, "dt", 1, as_of).alias("next_day_retention_rate"),
+        mature_ratio(F.coalesce(F.col("7"), _z()), cohort, "dt", 7, as_of).alias("day_7_retention_rate"),
+    )
