@@ -10,6 +10,7 @@ from .. import params
 from ..operators.context import with_context
 from ..operators.detail import build_event_detail
 from ..sources.event_logs import ingest_event_logs
+from ..session import shared_dir
 from ..sources.tables import Tables
 
 
@@ -38,4 +39,14 @@ class Inputs:
 
     @property
     def ctx(self) -> DataFrame:
-        return self._get("ctx", lambda: with_context(self.detail))
+        """Detail rows with row context, materialised once in the shared checkpoint folder.
+
+        Every report reads this table several times (self-joins for last-view
+        attribution, retention offsets, per-family aggregates); a reliable
+        checkpoint computes the log parsing and item explosion once and cuts the
+        lineage, so a lost executor re-reads the checkpoint instead of the logs.
+        """
+        def build():
+            shared_dir(self.spark)
+            return with_context(self.detail).checkpoint(eager=True)
+        return self._get("ctx", build)
