@@ -14,6 +14,7 @@ from .. import params
 from ..functions.columns import non_empty, present, url_host
 from ..functions.items import item_list
 from ..functions.referral import referral_user_id
+from ..sources.event_logs import RAW_COLUMNS
 from .joins import small_side
 
 # Raw columns that do not take part in the event fingerprint.
@@ -88,7 +89,9 @@ def normalize_values(raw: DataFrame) -> DataFrame:
 
 
 def fingerprint_columns(df: DataFrame) -> list[str]:
-    return sorted(c for c in df.columns if c not in NOT_FINGERPRINTED and not c.startswith("_"))
+    """Raw event columns and the tenant, less NOT_FINGERPRINTED; columns a stored table adds never count."""
+    known = set(RAW_COLUMNS) | {"tenant_code"}
+    return sorted(c for c in df.columns if c in known and c not in NOT_FINGERPRINTED)
 
 
 def event_fingerprint(df: DataFrame) -> DataFrame:

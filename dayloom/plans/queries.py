@@ -6,6 +6,8 @@ return results only; jobs that also write tables live in `plans.pipeline`.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -369,3 +371,94 @@ def report_investor(spark: SparkSession, root: str) -> DataFrame:
     dev, usr = _daily_summaries(i)
     return R.report_investor(spark, video_daily(spark, root), attributed_download_daily(spark, root), dev, usr,
                              S.content_item_device_daily(i.ctx, None, None))
+
+
+# ---- jobs that write tables ---------------------------------------------------------------------------
+# Each runs against a fresh warehouse in the session's shared folder and returns what it wrote.
+
+def _warehouse(spark: SparkSession, label: str):
+    from ..session import new_work_dir
+    from .warehouse import Warehouse
+    return Warehouse(spark, new_work_dir(spark, label))
+
+
+def _built(spark: SparkSession, root: str, label: str):
+    """A warehouse holding the raw events of all logs, their detail rows and the ledger."""
+    from . import pipeline as P
+    t = _inputs(spark, root).t
+    wh = _warehouse(spark, label)
+    P.seed_ledger(wh, t.file_ledger)
+    P.ingest(wh, t.app_log, params.RUN_TS, register_files=False)
+    P.build_detail(wh, t.app_users, t.tenant_domains, params.RUN_TS)
+    return wh, t
+
+
+def register_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger after a detail build over the logs, then registration of files it did not list."""
+    from . import pipeline as P
+    wh, t = _built(spark, root, "ledger")
+    P.register(wh, t.app_log)
+    return wh.table(P.LEDGER).select("oss_key", "record_state", "analyze_state", "device_info_analyze_state",
+                                     "first_pay_state")
+
+
+# Purge parameters of the replay drill: one arrival date and the retried files.
+PURGE_FILE_DATE = _dt.date(2024, 11, 3)
+RETRY_SUFFIX = "-retry.log"
+
+
+def purge_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows left after purging one file date and every retried file from raw and detail tables."""
+    from . import pipeline as P
+    wh, t = _built(spark, root, "purge")
+    keys = wh.table(P.RAW).select("oss_key").filter(F.col("oss_key").endswith(RETRY_SUFFIX)).distinct()
+    P.purge_files(wh, PURGE_FILE_DATE, keys)
+    return wh.table(P.RAW).select("oss_key", "line_no", "logAt", "event_name", "prop_device_id")
+
+
+def replay_file_date(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows after purging one arrival date and loading it again."""
+    from . import pipeline as P
+    wh, t = _built(spark, root, "replay")
+    P.replay_file_date(wh, t.app_log, PURGE_FILE_DATE, t.app_users, t.tenant_domains, params.RUN_TS)
+    return wh.table(P.DETAIL).select("hash_id", "raw_event_id", "oss_key", "event_name", "product_code", "post_code")
+
+
+def lookback_dates(spark: SparkSession, root: str) -> DataFrame:
+    from ..operators.refresh import lookback_dates as lookback
+    return lookback(spark, build_download_detail(spark, root), params.AS_OF)
+
+
+def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows written by the continuous ingest after it caught up with every arrived file."""
+    from ..session import new_work_dir
+    from ..sources.tables import table_path
+    from ..streaming import ingest as SI
+    out = new_work_dir(spark, "stream-ingest")
+    q = SI.stream_event_logs(spark, table_path(root, "app_log"), out, f"{out}/_checkpoint", params.RUN_TS)
+    q.awaitTermination()
+    return SI.streamed_raw(spark, out).select(
+        "oss_key", "line_no", "logAt", "logAt_timestamp", "event_name", "prop_device_id", "prop_user_id", "args")
+
+
+def stream_restate_late_days(spark: SparkSession, root: str) -> DataFrame:
+    """device_daily after the restatement stream processed every arrived log file."""
+    from . import pipeline as P
+    from ..sources.tables import table_path
+    from ..streaming import restate as SR
+    t = _inputs(spark, root).t
+    wh = _warehouse(spark, "stream-restate")
+    q = SR.stream_restate_late_days(spark, table_path(root, "app_log"), wh, f"{wh.root}/_checkpoint",
+                                    t.app_users, t.tenant_domains, params.RUN_TS)
+    q.awaitTermination()
+    return wh.table(P.DEVICE_DAILY).select(
+        "dt", "prop_device_id", "platform", "first_active_date", "is_new_device", "content_consume_count",
+        "session_duration_sec")
+
+
+def nightly_run(spark: SparkSession, root: str) -> DataFrame:
+    """The step log of one full nightly run: feeds, ingest, detail, summaries, reports."""
+    from . import pipeline as P
+    t = _inputs(spark, root).t
+    wh = _warehouse(spark, "nightly")
+    return P.nightly_run(spark, wh, t, "nightly", params.AS_OF, params.RUN_TS)
