@@ -268,7 +268,7 @@ def nightly_steps(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date
         wh.replace_partitions("download_detail", wh.stamp(detail, run_ts), days)
         attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
         wh.replace_partitions("attributed_installs", wh.stamp(attributed, run_ts), _days(attributed))
-        spend = FD.load_ad_spend(t.ad_spend)
+        spend = FD.load_ad_spend(t.ad_spend).withColumn("dt", F.to_date("date"))
         wh.replace_partitions("ad_spend", wh.stamp(spend, run_ts), _days(spend))
         videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
         wh.replace_partitions("video_daily", wh.stamp(videos, run_ts), _days(videos))

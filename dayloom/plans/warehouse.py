@@ -50,13 +50,13 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.db)
+        return self.spark.catalog.tableExists(f"{self.db}.{table}")
 
     def table(self, table: str) -> DataFrame:
         return self.spark.table(self.name(table))
 
     def partition_columns(self, table: str) -> list[str]:
-        return [c.name for c in self.spark.catalog.listColumns(table, self.db) if c.isPartition]
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{table}") if c.isPartition]
 
     def create(self, table: str, schema: StructType, partition_by: list[str] | None = None) -> None:
         """Register the table (empty when its folder holds no data yet)."""
@@ -80,7 +80,7 @@ class Warehouse:
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
     def _ordered(self, table: str, df: DataFrame) -> DataFrame:
-        cols = [c.name for c in self.spark.catalog.listColumns(table, self.db)]
+        cols = [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{table}")]
         return df.select(*cols)
 
     def stamp(self, df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
