@@ -73,9 +73,13 @@ def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
 
 
 def ingest(wh: Warehouse, lines: DataFrame, run_ts: _dt.datetime = params.RUN_TS,
-           register_files: bool = True) -> None:
-    """Append accepted lines to raw_events, refused ones to raw_rejects, then register the files."""
-    raw = wh.stamp(ingest_event_logs(lines, run_ts), run_ts)
+           register_files: bool = True, clock: _dt.datetime | None = None) -> None:
+    """Append accepted lines to raw_events, refused ones to raw_rejects, then register the files.
+
+    Rows are stamped with `run_ts`; a line without a client time takes `clock`
+    (default `run_ts`).
+    """
+    raw = wh.stamp(ingest_event_logs(lines, clock or run_ts), run_ts)
     wh.append(RAW, raw, ["oss_key_date"])
     wh.append(REJECTS, wh.stamp(event_rejects(lines), run_ts))
     if register_files:
