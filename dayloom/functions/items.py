@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .columns import col, strip_ws
 
 
-def item_list(c) -> Column:
-    """struct(items array<string>, bad boolean) for one JSON-text argument.
-
-    NULL, blank, null and [] give an empty list. Text starting with '[' is a
-    JSON array whose elements become text (strings unquoted, numbers as
-    written); nested arrays or objects, or an invalid array, make it bad. Any
-    other value is one item, less one pair of enclosing quotes. Repeats are
-    removed keeping first-seen order.
-    """
+def _staged(c) -> tuple[Column, Column, Column]:
+    """The raw text, its trimmed form and its parse as a JSON array (NULL unless text starts with '[')."""
     s = col(c)
     t = strip_ws(s)
+    arr = F.try_variant_get(F.try_parse_json(F.when(t.startswith("["), t)), "$", "array<variant>")
+    return s, t, arr
+
+
+def _from_staged(s: Column, t: Column, arr: Column) -> Column:
     empty = s.isNull() | (t == "") | (t == "null") | (t == "[]")
     is_arr = t.startswith("[")
-    arr = F.try_variant_get(F.try_parse_json(F.when(is_arr, t)), "$", "array<variant>")
     nested = F.exists(arr, lambda e: F.schema_of_variant(e).rlike("^(ARRAY|OBJECT)"))
     bad = is_arr & ~empty & (arr.isNull() | nested)
     from_arr = F.transform(arr, lambda e: F.try_variant_get(e, "$", "string"))
@@ -34,3 +31,28 @@ def item_list(c) -> Column:
         .otherwise(F.array(one))
     )
     return F.struct(items.alias("items"), bad.alias("bad"))
+
+
+def item_list(c) -> Column:
+    """struct(items array<string>, bad boolean) for one JSON-text argument.
+
+    NULL, blank, null and [] give an empty list. Text starting with '[' is a
+    JSON array whose elements become text (strings unquoted, numbers as
+    written); nested arrays or objects, or an invalid array, make it bad. Any
+    other value is one item, less one pair of enclosing quotes. Repeats are
+    removed keeping first-seen order.
+    """
+    return _from_staged(*_staged(c))
+
+
+def with_item_list(df: DataFrame, source: str, name: str) -> DataFrame:
+    """Add column `name` = item_list(source), parsing the JSON text once per row.
+
+    The trimmed text and the parsed array are projected first, so the
+    optimizer keeps them as columns instead of re-parsing the text for each
+    place the array is used (the list functions run interpreted).
+    """
+    s, t, arr = _staged(source)
+    staged = df.withColumn(f"_{name}_t", t).withColumn(f"_{name}_arr", arr)
+    out = staged.withColumn(name, _from_staged(F.col(source), F.col(f"_{name}_t"), F.col(f"_{name}_arr")))
+    return out.drop(f"_{name}_t", f"_{name}_arr")

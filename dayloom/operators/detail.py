@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .. import params
 from ..functions.columns import non_empty, present, url_host
-from ..functions.items import item_list
+from ..functions.items import with_item_list
 from ..functions.referral import referral_user_id
 from ..sources.event_logs import RAW_COLUMNS
 from .joins import small_side
@@ -107,14 +107,14 @@ def decode_referral_codes(df: DataFrame, mask: int = params.REFERRAL_MASK) -> Da
 
 def parse_item_lists(df: DataFrame) -> DataFrame:
     """spu_list, post_list (ordered, repeat-free) and bad (either list malformed; lists then empty)."""
-    spu = item_list(F.col("args_spu"))
-    post = item_list(F.col("args_post"))
-    bad = spu["bad"] | post["bad"]
+    df = with_item_list(with_item_list(df, "args_spu", "_spu"), "args_post", "_post")
+    bad = F.col("_spu.bad") | F.col("_post.bad")
     empty = F.array().cast("array<string>")
     return (
         df.withColumn("bad", bad)
-        .withColumn("spu_list", F.when(bad, empty).otherwise(spu["items"]))
-        .withColumn("post_list", F.when(bad, empty).otherwise(post["items"]))
+        .withColumn("spu_list", F.when(F.col("bad"), empty).otherwise(F.col("_spu.items")))
+        .withColumn("post_list", F.when(F.col("bad"), empty).otherwise(F.col("_post.items")))
+        .drop("_spu", "_post")
     )
 
 
