@@ -228,6 +228,17 @@ def dedupe_posts(posts: DataFrame) -> DataFrame:
         "post_code", "_b.post_id", F.col("_b.title").alias("post_name"), "_b.creator")
 
 
+# Reference SQL of dedupe_channels over a `channels` view (standard SQL, used by tests).
+DEDUPE_CHANNELS_SQL = """
+SELECT CAST(user_id AS VARCHAR) AS column_id,
+       CASE kol_type WHEN 2 THEN 'star' WHEN 3 THEN 'magazine' WHEN 4 THEN 'brand' END AS module,
+       MIN(nickname) AS nickname
+FROM channels
+WHERE status = 0 AND kol_type IN (2, 3, 4)
+GROUP BY 1, 2
+"""
+
+
 def dedupe_channels(channels: DataFrame) -> DataFrame:
     kinds = F.create_map(*[x for k, v in params.CHANNEL_KINDS.items() for x in (F.lit(k), F.lit(v))])
     rows = channels.filter((F.col("status") == 0) & F.col("kol_type").isin(*params.CHANNEL_KINDS))

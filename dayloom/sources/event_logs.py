@@ -66,6 +66,21 @@ def duration_decimal(text: Column) -> Column:
     return F.trim(text).try_cast("decimal(38,9)")
 
 
+# Reference SQL of file_lineage over an `app_log` view (used by tests).
+FILE_LINEAGE_SQL = """
+WITH seg AS (
+  SELECT oss_key, line_no, oss_create_at,
+         CASE WHEN len(string_split(oss_key, '/')) >= 2 THEN string_split(oss_key, '/')[2] END AS s
+  FROM app_log
+)
+SELECT oss_key, line_no, s AS logAt_day,
+       COALESCE(CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN TRY_CAST(s AS DATE) END,
+                DATE '2024-11-01') AS oss_key_date,
+       COALESCE(oss_create_at, 0) AS oss_create_at
+FROM seg
+"""
+
+
 def file_lineage(lines: DataFrame, default_date: _dt.date = params.DEFAULT_FILE_DATE) -> DataFrame:
     """Add logAt_day (second path segment, verbatim), oss_key_date and oss_create_at (0 when NULL)."""
     seg = F.get(F.split(F.col("oss_key"), "/"), 1)
