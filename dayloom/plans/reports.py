@@ -222,6 +222,19 @@ def report_tryon_confirm(spark: SparkSession, ctx: DataFrame, first: _dt.date =
                     ratio(_zero("click_use_pv"), _zero("click_use_uv")).alias("avg_click_use_count_per_user"))
 
 
+# Reference SQL of dedupe_posts over a `posts` view (used by tests).
+DEDUPE_POSTS_SQL = """
+SELECT post_code, post_id, title AS post_name, creator
+FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY post_code
+                               ORDER BY post_id NULLS FIRST, title NULLS FIRST, creator NULLS FIRST) AS rn
+  FROM posts
+  WHERE post_code IS NOT NULL
+)
+WHERE rn = 1
+"""
+
+
 def dedupe_posts(posts: DataFrame) -> DataFrame:
     best = F.min(F.struct("post_id", "title", "creator")).alias("_b")
     return posts.filter(F.col("post_code").isNotNull()).groupBy("post_code").agg(best).select(

@@ -6,12 +6,13 @@ import duckdb
 import pytest
 
 from dayloom.plans import queries as Q
-from dayloom.plans.reports import DEDUPE_CHANNELS_SQL
+from dayloom.plans.reports import DEDUPE_CHANNELS_SQL, DEDUPE_POSTS_SQL
 from dayloom.sources.event_logs import FILE_LINEAGE_SQL
 
 CASES = [
     ("dedupe_channels", DEDUPE_CHANNELS_SQL, ["channels"]),
     ("file_lineage", FILE_LINEAGE_SQL, ["app_log"]),
+    ("dedupe_posts", DEDUPE_POSTS_SQL, ["posts"]),
 ]
 
 
