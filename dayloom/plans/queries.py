@@ -442,7 +442,7 @@ def stream_event_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_restate_late_days(spark: SparkSession, root: str) -> DataFrame:
-    """device_daily after the restatement stream processed every arrived log file."""
+    """device_daily (report days) after the restatement stream processed every arrived log file."""
     from . import pipeline as P
     from ..sources.tables import table_path
     from ..streaming import restate as SR
@@ -451,7 +451,7 @@ def stream_restate_late_days(spark: SparkSession, root: str) -> DataFrame:
     q = SR.stream_restate_late_days(spark, table_path(root, "app_log"), wh, f"{wh.root}/_checkpoint",
                                     t.app_users, t.tenant_domains, params.RUN_TS)
     q.awaitTermination()
-    return wh.table(P.DEVICE_DAILY).select(
+    return S.in_days(wh.table(P.DEVICE_DAILY), params.FIRST_DAY, params.LAST_DAY).select(
         "dt", "prop_device_id", "platform", "first_active_date", "is_new_device", "content_consume_count",
         "session_duration_sec")
 
