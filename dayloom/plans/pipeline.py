@@ -115,7 +115,9 @@ def replace_by_file(wh: Warehouse, table: str, batch: DataFrame) -> None:
         wh.append(table, batch, ["dt"])
         return
     keys = batch.select("oss_key").distinct()
-    kept = wh.table(table).filter(F.col("dt").isin(*days)).join(keys, "oss_key", "left_anti")
+    # Rows without a business day share one partition; keep other files' rows there too.
+    touched = F.col("dt").isin(*days) | F.col("dt").isNull()
+    kept = wh.table(table).filter(touched).join(keys, "oss_key", "left_anti")
     merged = kept.unionByName(wh._ordered(table, batch)).checkpoint(eager=True)
     wh.replace_partitions(table, merged, days, "dt")
 

@@ -111,3 +111,17 @@ def test_odd_tables_run_through_replay(spark, odd):
     once = Q.build_event_detail(spark, odd).select(*cols)
     replayed = Q.replay_file_date(spark, odd)
     assert replayed.exceptAll(once).count() == 0 and once.exceptAll(replayed).count() == 0
+
+
+def test_replace_by_file_keeps_other_files_rows(spark):
+    from dayloom.plans import pipeline as P
+    wh = _wh(spark)
+    schema = "oss_key string, v int, dt date"
+    first = spark.createDataFrame([("f1", 1, D(2024, 11, 1)), ("f1", 2, None), ("f2", 3, D(2024, 11, 1)),
+                                   ("f2", 4, None)], schema)
+    P.replace_by_file(wh, "t", first)
+    # f1 is rebuilt: its rows are replaced, f2's rows (dated and undated) stay
+    again = spark.createDataFrame([("f1", 10, D(2024, 11, 1)), ("f1", 20, None)], schema)
+    P.replace_by_file(wh, "t", again)
+    got = sorted((r.oss_key, r.v) for r in wh.table("t").collect())
+    assert got == [("f1", 10), ("f1", 20), ("f2", 3), ("f2", 4)]
