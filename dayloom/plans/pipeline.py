@@ -135,9 +135,13 @@ def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFram
         t = wh.table(table)
         hit = t.join(gone, "oss_key", "left_semi")
         touched = _days(hit, part)
-        if not touched:
+        undated = hit.filter(F.col(part).isNull()).limit(1).count() > 0
+        if not touched and not undated:
             continue
-        remaining = RF.purge_rows(t.filter(F.col(part).isin(*touched)), None, gone).checkpoint(eager=True)
+        sel = F.col(part).isin(*touched) if touched else F.lit(False)
+        if undated:
+            sel = sel | F.col(part).isNull()
+        remaining = RF.purge_rows(t.filter(sel), None, gone).checkpoint(eager=True)
         wh.replace_partitions(table, remaining, touched, part)
     wh.overwrite(LEDGER, RF.mark_files(wh.table(LEDGER), gone, 0))
     return [r[0] for r in gone.collect()]

@@ -125,3 +125,24 @@ def test_replace_by_file_keeps_other_files_rows(spark):
     P.replace_by_file(wh, "t", again)
     got = sorted((r.oss_key, r.v) for r in wh.table("t").collect())
     assert got == [("f1", 10), ("f1", 20), ("f2", 3), ("f2", 4)]
+
+
+def test_purge_files_removes_dated_and_undated_rows(spark):
+    from dayloom.plans import pipeline as P
+    wh = _wh(spark)
+    keys = ["a/2024-11-03/x.log", "a/2024-11-04/y.log"]
+    raw = spark.createDataFrame([(k, i, D(2024, 11, 3 + i)) for i, k in enumerate(keys)],
+                                "oss_key string, line_no int, oss_key_date date")
+    wh.append(P.RAW, raw, ["oss_key_date"])
+    detail = spark.createDataFrame([(keys[0], 1, D(2024, 11, 3)), (keys[0], 2, None), (keys[1], 3, D(2024, 11, 3)),
+                                    (keys[1], 4, None)], "oss_key string, v int, dt date")
+    wh.append(P.DETAIL, detail, ["dt"])
+    ledger = spark.createDataFrame([(k, 1, 1, 0, 0) for k in keys],
+                                   "oss_key string, record_state int, analyze_state int, "
+                                   "device_info_analyze_state int, first_pay_state int")
+    P.seed_ledger(wh, ledger)
+    P.purge_files(wh, file_date=D(2024, 11, 3))
+    assert sorted(r.oss_key for r in wh.table(P.RAW).collect()) == [keys[1]]
+    assert sorted(r.v for r in wh.table(P.DETAIL).collect()) == [3, 4]
+    states = {r.oss_key: r.analyze_state for r in wh.table(P.LEDGER).collect()}
+    assert states == {keys[0]: 0, keys[1]: 1}
