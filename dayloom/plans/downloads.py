@@ -19,6 +19,43 @@ def day_spine(spark: SparkSession, first: _dt.date, last: _dt.date, name: str =
     return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name))
 
 
+# Typed sales lines as the SQL below reads them (DuckDB, table ios_sales_report):
+# blank text is NULL, units an optionally signed integer, begin_date month/day/year.
+_SALES_LINES_SQL = r"""
+WITH raw AS (
+  SELECT CASE WHEN regexp_full_match(coalesce(begin_date, ''), '[\s\x{00A0}\x0B]*') THEN NULL ELSE begin_date END AS b,
+         CASE WHEN regexp_full_match(coalesce(units, ''), '[\s\x{00A0}\x0B]*') THEN NULL ELSE units END AS u,
+         CASE WHEN regexp_full_match(coalesce(product_type_identifier, ''), '[\s\x{00A0}\x0B]*') THEN NULL
+              ELSE product_type_identifier END AS product_type_identifier,
+         CASE WHEN regexp_full_match(coalesce(device, ''), '[\s\x{00A0}\x0B]*') THEN NULL ELSE device END AS device,
+         CASE WHEN regexp_full_match(coalesce(country_code, ''), '[\s\x{00A0}\x0B]*') THEN NULL
+              ELSE country_code END AS country_code
+  FROM ios_sales_report
+), sales AS (
+  SELECT CAST(try_strptime(b, '%m/%d/%Y') AS DATE) AS begin_date,
+         CASE WHEN regexp_full_match(trim(u, ' '), '[+-]?[0-9]+') THEN TRY_CAST(trim(u, ' ') AS BIGINT) END AS units,
+         product_type_identifier, device, country_code
+  FROM raw
+)
+"""
+
+# Reference SQL for store_units_breakdown.
+STORE_UNITS_BREAKDOWN_SQL = _SALES_LINES_SQL + """
+SELECT begin_date, device, country_code,
+       CASE product_type_identifier WHEN '1' THEN 'download' ELSE 'update' END AS kind,
+       CAST(SUM(coalesce(units, 0)) AS BIGINT) AS units, COUNT(*) AS lines
+FROM sales WHERE product_type_identifier IN ('1', '7')
+GROUP BY ALL
+"""
+
+# Reference SQL for top_countries_by_downloads.
+TOP_COUNTRIES_BY_DOWNLOADS_SQL = _SALES_LINES_SQL + """
+SELECT country_code, units, CAST(row_number() OVER (ORDER BY units DESC, country_code ASC NULLS FIRST) AS INT) AS rank
+FROM (SELECT country_code, CAST(SUM(coalesce(units, 0)) AS BIGINT) AS units
+      FROM sales WHERE product_type_identifier = '1' GROUP BY country_code)
+"""
+
+
 def store_units_breakdown(sales: DataFrame) -> DataFrame:
     """Units and lines of first downloads and updates per day, device and country."""
     kind = F.when(F.col("product_type_identifier") == FIRST_DOWNLOAD, F.lit("download")).when(

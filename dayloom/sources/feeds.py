@@ -36,6 +36,28 @@ AD_SPEND_PAYLOAD = (
 )
 
 
+# Reference SQL (DuckDB, table android_installs) for load_android_installs: a
+# row stays unless a file of a later month for its package spans its date.
+LOAD_ANDROID_INSTALLS_SQL = r"""
+WITH rows AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS d,
+         regexp_extract(source_file, '_([0-9]{6})_country\.csv$', 1) AS m
+  FROM android_installs
+), ranges AS (
+  SELECT package_name AS pkg, m, MIN(d) AS lo, MAX(d) AS hi
+  FROM rows WHERE d IS NOT NULL GROUP BY package_name, m
+)
+SELECT d AS date, package_name, country, daily_device_installs, daily_device_uninstalls,
+       daily_device_upgrades, total_user_installs, daily_user_installs, daily_user_uninstalls,
+       active_device_installs, install_events, update_events, uninstall_events
+FROM rows r
+WHERE d IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ranges g
+                  WHERE g.pkg = r.package_name AND g.m > r.m AND r.d BETWEEN g.lo AND g.hi)
+"""
+
+
 def _integer_text(c: Column) -> Column:
     """bigint of text holding an optionally signed integer (after trimming); NULL otherwise."""
     t = F.trim(c)

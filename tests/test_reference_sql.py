@@ -6,13 +6,18 @@ import duckdb
 import pytest
 
 from dayloom.plans import queries as Q
+from dayloom.plans.downloads import STORE_UNITS_BREAKDOWN_SQL, TOP_COUNTRIES_BY_DOWNLOADS_SQL
 from dayloom.plans.reports import DEDUPE_CHANNELS_SQL, DEDUPE_POSTS_SQL
 from dayloom.sources.event_logs import FILE_LINEAGE_SQL
+from dayloom.sources.feeds import LOAD_ANDROID_INSTALLS_SQL
 
 CASES = [
     ("dedupe_channels", DEDUPE_CHANNELS_SQL, ["channels"]),
     ("file_lineage", FILE_LINEAGE_SQL, ["app_log"]),
     ("dedupe_posts", DEDUPE_POSTS_SQL, ["posts"]),
+    ("load_android_installs", LOAD_ANDROID_INSTALLS_SQL, ["android_installs"]),
+    ("store_units_breakdown", STORE_UNITS_BREAKDOWN_SQL, ["ios_sales_report"]),
+    ("top_countries_by_downloads", TOP_COUNTRIES_BY_DOWNLOADS_SQL, ["ios_sales_report"]),
 ]
 
 
