@@ -58,6 +58,66 @@ WHERE d IS NOT NULL
 """
 
 
+# Reference SQL (DuckDB, table ios_sales_report) for load_ios_sales: blank text
+# to NULL, month/day/year dates, integer units, double amounts, other text copied.
+LOAD_IOS_SALES_SQL = r"""
+WITH b AS (
+  SELECT
+    CASE WHEN trim(regexp_replace(begin_date, '\s+', ' ', 'g')) = '' THEN NULL ELSE begin_date END AS begin_date,
+    CASE WHEN trim(regexp_replace(end_date, '\s+', ' ', 'g')) = '' THEN NULL ELSE end_date END AS end_date,
+    CASE WHEN trim(regexp_replace(units, '\s+', ' ', 'g')) = '' THEN NULL ELSE units END AS units,
+    CASE WHEN trim(regexp_replace(product_type_identifier, '\s+', ' ', 'g')) = '' THEN NULL
+         ELSE product_type_identifier END AS product_type_identifier,
+    CASE WHEN trim(regexp_replace(developer_proceeds, '\s+', ' ', 'g')) = '' THEN NULL
+         ELSE developer_proceeds END AS developer_proceeds,
+    CASE WHEN trim(regexp_replace(customer_price, '\s+', ' ', 'g')) = '' THEN NULL ELSE customer_price END AS customer_price,
+    CASE WHEN trim(regexp_replace(country_code, '\s+', ' ', 'g')) = '' THEN NULL ELSE country_code END AS country_code,
+    CASE WHEN trim(regexp_replace(device, '\s+', ' ', 'g')) = '' THEN NULL ELSE device END AS device,
+    CASE WHEN trim(regexp_replace(sku, '\s+', ' ', 'g')) = '' THEN NULL ELSE sku END AS sku,
+    CASE WHEN trim(regexp_replace(apple_identifier, '\s+', ' ', 'g')) = '' THEN NULL ELSE apple_identifier END AS apple_identifier,
+    CASE WHEN trim(regexp_replace(title, '\s+', ' ', 'g')) = '' THEN NULL ELSE title END AS title,
+    CASE WHEN trim(regexp_replace(version, '\s+', ' ', 'g')) = '' THEN NULL ELSE version END AS version,
+    CASE WHEN trim(regexp_replace(customer_currency, '\s+', ' ', 'g')) = '' THEN NULL
+         ELSE customer_currency END AS customer_currency
+  FROM ios_sales_report
+)
+SELECT
+  CAST(try_strptime(begin_date, '%m/%d/%Y') AS DATE) AS begin_date,
+  CAST(try_strptime(end_date, '%m/%d/%Y') AS DATE) AS end_date,
+  CASE WHEN regexp_full_match(trim(units), '[+-]?[0-9]+') THEN TRY_CAST(trim(units) AS BIGINT) END AS units,
+  product_type_identifier,
+  TRY_CAST(trim(developer_proceeds) AS DOUBLE) AS developer_proceeds,
+  TRY_CAST(trim(customer_price) AS DOUBLE) AS customer_price,
+  country_code, device, sku, apple_identifier, title, version, customer_currency
+FROM b
+"""
+
+# Reference SQL (DuckDB, table ad_spend) for load_ad_spend: the latest fetch of
+# each day, one row per element of its country list.
+LOAD_AD_SPEND_SQL = r"""
+WITH latest AS (
+  SELECT report_day, payload
+  FROM (SELECT report_day, payload,
+               row_number() OVER (PARTITION BY report_day
+                                  ORDER BY fetched_at DESC NULLS LAST, payload DESC NULLS LAST) AS rn
+        FROM ad_spend)
+  WHERE rn = 1
+), items AS (
+  SELECT report_day, unnest(CAST(json_extract(payload, '$.data.data_list') AS JSON[])) AS r
+  FROM latest
+  WHERE json_valid(payload) AND json_type(payload, '$.data.data_list') = 'ARRAY'
+)
+SELECT CAST(report_day AS TIMESTAMP) AS date,
+       json_extract_string(r, '$.country_name') AS country_name,
+       TRY_CAST(trim(json_extract_string(r, '$.fee')) AS DOUBLE) AS fee,
+       CASE WHEN regexp_full_match(trim(json_extract_string(r, '$.impression')), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(r, '$.impression')) AS BIGINT) END AS impression,
+       CASE WHEN regexp_full_match(trim(json_extract_string(r, '$.click')), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(json_extract_string(r, '$.click')) AS BIGINT) END AS click
+FROM items
+"""
+
+
 def _integer_text(c: Column) -> Column:
     """bigint of text holding an optionally signed integer (after trimming); NULL otherwise."""
     t = F.trim(c)
