@@ -8,19 +8,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+ROWS = 1000
+
 
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict | None]], schema: str) -> DataFrame:
     """Apply a function to every Arrow batch inside Spark's tasks.
 
     `start` runs once in each task and returns the function, so that a task can
-    load a model or keep a cache. The function returns columns by name, or None.
+    load a model or keep a cache. The function returns columns by name, or None. It gets
+    few rows at a time, which bounds the memory that its results take.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            if batch.num_rows and (columns := step(batch)) is not None:
-                yield pa.RecordBatch.from_pydict(columns)
+            for at in range(0, batch.num_rows, ROWS):
+                if (columns := step(batch.slice(at, ROWS))) is not None:
+                    yield pa.RecordBatch.from_pydict(columns)
 
     return df.mapInArrow(run, schema)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import bpe, language, packing, quality, secrets, vectors, warc
+from dayloom.llm import bpe, language, near, packing, quality, secrets, vectors, warc
 from dayloom.session import new_work_dir
 
 
@@ -94,3 +94,8 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.spans_text(secrets.of_kinds(F.col("spans"), secrets.BASE_KINDS)), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near.classify(_table(spark, folder, "documents"))

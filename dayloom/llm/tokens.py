@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 
@@ -10,41 +11,66 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # White space other than these four is rare, and libraries disagree on what it includes.
-ODD_SPACE = re.compile("[^\\S \n\t\r]|᠎")
-# A piece is a run of white space and the run of other characters after it. No token of a
-# tokenizer that splits at white space spans the place where a word ends and white space starts.
-PIECE = re.compile(r"\s*\S+|\s+")
+ODD_SPACE = re.compile("[\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+LATIN = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+# No token of these tokenizers spans the end of a word before white space, or of Latin letters
+# before a stop. A piece lies between two such places.
+PIECE = re.compile(rf"\s*(?:[{LATIN}]+(?=[\s.,;:!?]|$)|\S+)|\s+")
+BARE_PIECE = re.compile(rf"[{LATIN}]+(?=[\s.,;:!?]|$)|\S+")
+PLAIN_WORD = re.compile(f" ?[{LATIN}]+")
+
+
+def byte_characters() -> dict[int, str]:
+    """The character that byte-level BPE files write for each byte.
+
+    Printable Latin-1 characters stand for themselves, the other bytes, in order, from U+0100.
+    """
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = iter(range(0x100, 0x200))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
 
 
 class WordCache:
-    """Encodes texts word by word and remembers the ids of words.
+    """Encodes texts piece by piece and remembers the ids of pieces.
 
-    The ids equal those of the tokenizer on the whole text. The cache is emptied
-    when it holds `capacity` words, so its memory is bounded.
+    The ids equal those of the tokenizer on the whole text, for byte-level BPE files that
+    either keep white space or, with small letters, drop it. The cache is emptied when it
+    holds `capacity` pieces, so its memory is bounded.
     """
 
-    def __init__(self, path: str, capacity: int = 400_000):
+    def __init__(self, path: str, capacity: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.drops_space = self.tokenizer.encode(" \n", add_special_tokens=False).ids == []
+        self.pieces = (BARE_PIECE if self.drops_space else PIECE).findall
+        self.written = {i: "".join(byte_characters()[b] for b in chr(i).encode()) for i in range(256)}
         self.capacity = capacity
         self.known: dict[str, bytes] = {}
 
+    def _ids(self, piece: str) -> list[int]:
+        if PLAIN_WORD.fullmatch(piece):  # one word for the model, which needs no splitting
+            return [t.id for t in self.model.tokenize((piece.lower() if self.drops_space else piece).translate(self.written))]
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
         if ODD_SPACE.search(text):
             return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        pieces, known = PIECE.findall(text), self.known
+        if self.drops_space and text.isascii() and "<|" not in text:
+            text = text.lower()  # fewer different pieces; special tokens must keep their case
+        pieces, known = self.pieces(text), self.known
         try:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             pass
-        new = [p for p in set(pieces) if p not in known]
-        if len(known) + len(new) > self.capacity:
+        if len(known) > self.capacity:
             known.clear()
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[piece] = array("i", found.ids).tobytes()
+        for piece in pieces:
+            if piece not in known:
+                known[piece] = array("i", self._ids(piece)).tobytes()
         return b"".join(map(known.__getitem__, pieces))
 
 
@@ -52,10 +78,7 @@ def byte_values(path: str) -> list[bytes]:
     """The bytes that each id of a byte-level BPE file stands for."""
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    # Byte-level BPE writes printable Latin-1 characters as themselves and the other bytes, in order, from U+0100.
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte_of = {c: b for b, c in byte_characters().items()}
     ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
     out = [b""] * (max(ids.values()) + 1)
     for token, i in ids.items():

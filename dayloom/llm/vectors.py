@@ -91,6 +91,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     query_id, rank (from 1), vec_id and score; fewer rows where there are fewer vectors. Ties
     go to the smaller id. Each block of queries meets each block of vectors in its own task.
     """
+    vectors = vectors.checkpoint()  # row numbers stay the same wherever they are read again
     queries = vectors.where(is_query)
     n, m = vectors.count(), queries.count()
     asked = _blocks(queries, "queries", QUERY_BLOCK, m)
