@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import bpe, language, near, packing, quality, secrets, vectors, warc
+from dayloom.llm import bpe, language, licenses, near, packing, quality, secrets, vectors, warc
 from dayloom.session import new_work_dir
 
 
@@ -99,3 +99,10 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to."""
     return near.classify(_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document, with the families they name."""
+    docs = _table(spark, folder, "documents")
+    found = licenses.scan(docs, licenses.train(licenses.ordinary_paragraphs(docs)))
+    return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), F.size("notices").cast("long").alias("n_notices"), "notices")
