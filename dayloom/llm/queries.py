@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import bpe, language, licenses, near, packing, quality, secrets, vectors, warc
+from dayloom.llm import bpe, language, licenses, near, packing, quality, secrets, suffixes, vectors, warc
 from dayloom.session import new_work_dir
 
 
@@ -42,14 +42,19 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+def packed_pieces(docs: DataFrame) -> DataFrame:
     """Every document's token pieces in training sequences of at most 2048 ids."""
-    pieces = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    pieces = packing.pack_documents(docs, _tokenizer("word_bpe_49k.json"))
     return pieces.select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table packed into training sequences."""
+    return packed_pieces(_table(spark, folder, "documents"))
+
+
 def held_out() -> Column:
     """True for the fourth of all documents that language models are never trained on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
@@ -106,3 +111,18 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = licenses.scan(docs, licenses.train(licenses.ordinary_paragraphs(docs)))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), F.size("notices").cast("long").alias("n_notices"), "notices")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document holds."""
+    docs = _table(spark, folder, "documents")
+    cut = suffixes.repeated_passages(docs).select("id", "row", F.size("spans").alias("n"), F.octet_length("kept").alias("left"), F.sha2("kept", 256).alias("sha"))
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.select("doc_id", suffixes.row_number("doc_id", "text").alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return rows.join(cut, (F.col("doc_id") == F.col("id")) & (rows["row"] == cut["row"]), "left").select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n_spans"),
+        F.coalesce("sha", "whole").alias("kept_sha256"),
+    )
