@@ -56,8 +56,9 @@ class ChunkEncoder:
         known = self.chunks.get(raw)
         if known is None:
             text = raw.decode("utf-8")
-            ends = [m.start() for m in WORD_END.finditer(text)]
-            known = (text[: ends[0]], self.words.encode(text[ends[0] : ends[-1]]), text[ends[-1] :]) if len(ends) > 1 else text
+            first = WORD_END.search(text)
+            last = next((m.start() + at for at in range(len(text) - 64, -64, -64) if (m := WORD_END.search(text[max(at, 0) : at + 65]))), 0) if first else 0
+            known = text
             if self.held > KEPT_BYTES:
                 self.chunks.clear()
                 self.held = 0

@@ -115,14 +115,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that an earlier document holds."""
-    docs = _table(spark, folder, "documents")
-    cut = suffixes.repeated_passages(docs).select("id", "row", F.size("spans").alias("n"), F.octet_length("kept").alias("left"), F.sha2("kept", 256).alias("sha"))
-    text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", suffixes.row_number("doc_id", "text").alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
-    return rows.join(cut, (F.col("doc_id") == F.col("id")) & (rows["row"] == cut["row"]), "left").select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.coalesce("left", "n_bytes")).alias("n_removed"),
-        F.coalesce("n", F.lit(0)).cast("long").alias("n_spans"),
-        F.coalesce("sha", "whole").alias("kept_sha256"),
+    found = suffixes.repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"]).cast("long")
+    return found.select(
+        "rest.doc_id",
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from dayloom.llm.common import map_batches, rolling_hash, text_bytes
-from dayloom.session import new_work_dir
 
 LENGTH = 50  # bytes of a string that counts as repeated
 INNER = 16  # bytes of the short strings inside it
@@ -61,7 +60,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     before = np.append(0, np.cumsum(whole))
     ends = np.append(np.flatnonzero(place % MOST_STARTS == 0), len(label))
     ends = ends[np.searchsorted(ends, starts, "right")]
-    return starts, before[ends] - before[starts], label[starts], row[starts]
+    return starts, before[ends] - before[starts], label[starts] >> np.uint64(16), row[starts]
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -71,33 +70,30 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     of what follows, which doubles the bytes compared, until every suffix is alone.
     """
     n = len(text)
-    padded = np.concatenate((text, np.zeros(8, np.uint8))).astype(np.uint64)
-    key = np.zeros(n, np.uint64)
-    for k in range(7):  # nine bits a byte, so that the end sorts before a zero byte
-        inside = np.arange(k, n + k) < n
-        key = key << np.uint64(9) | np.where(inside, padded[k : n + k] + np.uint64(1), np.uint64(0))
+    one = np.concatenate((text.astype(np.uint64) + np.uint64(1), np.zeros(6, np.uint64)))  # nine bits a byte: the end sorts before a zero byte
+    two = one[:-1] << np.uint64(9) | one[1:]
+    three = two[:-1] << np.uint64(9) | one[2:]
+    key = (two[:-2] << np.uint64(18) | two[2:])[:n] << np.uint64(27) | three[4:]
     order = np.argsort(key, kind="stable")
     sorted_key = key[order]
     new = np.append(True, sorted_key[1:] != sorted_key[:-1])
+    at = np.arange(n)
     rank = np.empty(n + 1, np.int64)
     rank[n] = -1
-    heads = np.flatnonzero(new)
-    rank[order] = np.repeat(heads, np.diff(np.append(heads, n)))
+    rank[order] = np.maximum.accumulate(np.where(new, at, 0))
+    places = np.flatnonzero(~(new & np.append(new[1:], True)))  # places in the order that are still shared
     done = 7
-    while True:
-        sizes = np.diff(np.append(heads, n))
-        places = np.flatnonzero(np.repeat(sizes > 1, sizes))  # places in the order that are still shared
-        if not len(places):
-            return order
+    while len(places):
         open_ = order[places]
         group, follow = rank[open_], rank[np.minimum(open_ + done, n)]
         by = np.lexsort((follow, group))
-        order[places] = open_ = open_[by]
-        group, follow = group[by], follow[by]
-        new[places[1:]] |= (group[1:] != group[:-1]) | (follow[1:] != follow[:-1])
-        heads = np.flatnonzero(new)
-        rank[order[places]] = heads[np.searchsorted(heads, places, "right") - 1]
+        open_, group, follow = open_[by], group[by], follow[by]
+        order[places] = open_
+        new = np.append(True, (group[1:] != group[:-1]) | (follow[1:] != follow[:-1]))
+        rank[open_] = places[np.maximum.accumulate(np.where(new, at[: len(new)], 0))]
+        places = places[~(new & np.append(new[1:], True))]
         done *= 2
+    return order
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -114,12 +110,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     compare = (at == 0) | (before <= 0) | (text[at - 1] != text[np.maximum(before, 1) - 1])
     i = np.flatnonzero(compare & (before >= 0))
     j, length = before[i], np.zeros(len(i), np.int64)
-    open_ = np.arange(len(i))
-    while len(open_):
-        a, b = i[open_] + length[open_], j[open_] + length[open_]
-        inside = np.maximum(a, b) < n
-        open_ = open_[inside][text[a[inside]] == text[b[inside]]]
-        length[open_] += 1
+    ahead = np.concatenate((text, np.zeros(7, np.uint8)))
+    ahead = np.lib.stride_tricks.sliding_window_view(ahead, 8).copy().view(np.uint64).ravel()
+    for words, step in ((ahead, 8), (text, 1)):
+        open_ = np.arange(len(i))
+        while len(open_):
+            a, b = i[open_] + length[open_], j[open_] + length[open_]
+            inside = np.maximum(a, b) + step <= n
+            open_ = open_[inside][words[a[inside]] == words[b[inside]]]
+            length[open_] += step
     known = np.zeros(n, np.int64)
     known[i] = length
     last = np.maximum.accumulate(np.where(compare, at, 0))
@@ -173,25 +172,36 @@ def _numbers(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
     return np.frombuffer(cell.as_py(), dtype)
 
 
+def _short(labels: np.ndarray) -> np.ndarray:
+    """Labels in six bytes each, which is enough to keep chance matches rare."""
+    return labels.view(np.uint8).reshape(-1, 8)[:, :6].copy().view("V6").ravel()
+
+
+def _long(raw: bytes) -> np.ndarray:
+    out = np.zeros((len(raw) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
+    return out.view(np.uint64).ravel()
+
+
 def _shared_labels(rows: DataFrame, parts: int) -> DataFrame:
     """Labels that stand in two documents, for each document that has any: row, labels (binary)."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, 1 << 16) for b in batches for i in range(0, len(b), 1 << 16)):
             data, offsets = text_bytes(batch.column("text"))
             found = []
             for a, b in row_slices(offsets):
                 _, _, label, row = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                found.append((label, (row + a).astype(np.int32)))
+                found.append((label, (row + a).astype(np.uint16)))
             if found:
                 label, row = map(np.concatenate, zip(*found, strict=True))
                 part = (label % np.uint64(parts)).astype(np.int32)
-                first, lists = _lists(part, label, row)
+                first, lists = _lists(part, _short(label), row)
                 rows_here = batch.column("row").to_numpy().tobytes()
                 yield pa.RecordBatch.from_pydict({"part": part[first], "labels": lists[0], "places": lists[1], "rows": pa.array([rows_here] * len(first), pa.binary())})
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(_numbers(x, np.uint64), _numbers(r, np.int64)[_numbers(p, np.int32)]) for b in batches for x, p, r in zip(b.column("labels"), b.column("places"), b.column("rows"), strict=True)]
+        found = [(_long(x.as_py()), _numbers(r, np.int64)[_numbers(p, np.uint16)]) for b in batches for x, p, r in zip(b.column("labels"), b.column("places"), b.column("rows"), strict=True)]
         if found:
             label, row = map(np.concatenate, zip(*found, strict=True))
             del found
@@ -285,51 +295,49 @@ def whole_characters(kept: pa.Array) -> pa.Array:
 
 
 def row_number(id_col: str, text_col: str) -> Column:
-    """Tells apart rows that share an id; the id and this number address a row."""
+    """Tells apart rows that share an id; equal for repeated rows."""
     return F.xxhash64(F.col(id_col).cast("long"), F.coalesce(text_col, F.lit("")))
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Documents with bytes covered by a 50-byte string that a document of smaller id holds too.
+    """Bytes of every document covered by a 50-byte string that a document of smaller id holds too.
 
-    One row for each such document and text: id, row (see row_number), spans (start and end of
-    removed runs, in UTF-8 bytes) and kept (the other bytes, joined). Rows with equal ids don't
-    count as earlier than each other. A NULL id is neither earlier nor later than others.
+    One row for each row of docs: rest (a struct of its other columns), spans (start and end of
+    the covered runs, in UTF-8 bytes) and kept (the other bytes, joined). Rows with equal ids
+    don't count as earlier than each other. A NULL id is neither earlier nor later than others.
+    A NULL text is empty.
     """
-    spark = docs.sparkSession
-    parts = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    text = F.coalesce(text_col, F.lit(""))
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), row_number(id_col, text_col).alias("row"), text.cast("binary").alias("text"))
-    rows = rows.where(F.col("id").isNotNull() & (F.octet_length("text") >= LENGTH))
-    labels = _shared_labels(rows, parts).groupBy("row").agg(F.collect_list("labels").alias("labels"))
-    stored = new_work_dir(spark, "repeats")
-    rows.join(labels, "row").write.parquet(stored)
-    held = spark.read.schema("row long, id long, text binary, labels array<binary>").parquet(stored)
-    found = _verdicts(held, parts).groupBy("id", "row").agg(F.collect_list(F.struct("starts", "bits")).alias("found"))
-    joined = held.select("id", "row", "text").join(found, ["id", "row"])
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rest = F.struct(*(c for c in docs.columns if c != text_col)).alias("rest")
+    text = F.coalesce(text_col, F.lit("")).cast("binary").alias("text")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), row_number(id_col, text_col).alias("row"), text, rest)
+    labels = _shared_labels(rows.where(F.col("id").isNotNull()), parts).groupBy("row").agg(F.collect_list("labels").alias("labels"))
+    # Both joins deal the texts by `row` in the same way, so Spark moves them once.
+    found = _verdicts(rows.join(labels, "row"), 2 * parts).groupBy("row").agg(F.collect_list(F.struct("id", "starts", "bits")).alias("found"))
+    joined = rows.join(found, "row", "left")
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
             spans, kept = [], []
-            for text, cell in zip(batch.column("text"), batch.column("found"), strict=True):
-                text, cells = text.as_py(), cell.as_py()
-                starts = np.frombuffer(b"".join(c["starts"] for c in cells), np.int32)
-                own = covered(len(text), starts, np.frombuffer(b"".join(c["bits"] for c in cells), np.uint64)).tolist()
-                limits = [0, *(x for span in own for x in span), len(text)]
-                spans.append([{"start": a, "end": b} for a, b in own])
-                kept.append(b"".join(text[a:b] for a, b in zip(limits[::2], limits[1::2], strict=True)))
+            for i, text, cell in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
+                own = [c for c in cell or () if c["id"] == i]
+                runs = []
+                if own:
+                    starts, bits = (np.frombuffer(b"".join(c[k] for c in own), t) for k, t in (("starts", np.int32), ("bits", np.uint64)))
+                    runs = covered(len(text), starts, bits).tolist()
+                    limits = [0, *(x for run in runs for x in run), len(text)]
+                    text = b"".join(text[a:b] for a, b in zip(limits[::2], limits[1::2], strict=True))
+                spans.append([{"start": a, "end": b} for a, b in runs])
+                kept.append(text)
             kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            return {"id": batch.column("id"), "row": batch.column("row"), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())}
+            return {"rest": batch.column("rest"), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())}
 
         return step
 
-    cut = map_batches(joined, start, "id long, row long, spans array<struct<start:int,end:int>>, kept binary")
-    return cut.dropDuplicates(["id", "row"])  # repeated rows have equal results
+    return map_batches(joined, start, f"rest {dict(rows.dtypes)['rest']}, spans array<struct<start:int,end:int>>, kept binary")
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """All rows and columns of docs, their texts without repeated passages."""
-    cut = repeated_passages(docs, id_col, text_col).select("id", "row", "kept")
-    rows = docs.select(F.struct("*").alias("doc"), F.col(id_col).cast("long").alias("id"), row_number(id_col, text_col).alias("row"))
-    joined = rows.join(cut, ["id", "row"], "left").withColumn("left", whole_characters("kept"))
-    return joined.select(F.col("doc").withField(text_col, F.coalesce("left", F.col("doc")[text_col])).alias("doc")).select("doc.*")
+    found = repeated_passages(docs, id_col, text_col)
+    return found.select(*(whole_characters("kept").alias(c) if c == text_col else F.col("rest")[c].alias(c) for c in docs.columns))

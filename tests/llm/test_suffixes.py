@@ -56,18 +56,13 @@ def test_equals_all_strings(documents, monkeypatch, shard):
     texts = corpus(shard)
     ids = np.random.default_rng(2).permutation(len(texts)).tolist()
     rows = [*zip(ids, texts, strict=True), (500, None), (None, texts[0]), (ids[1], texts[2]), (ids[3], texts[3])]
-    got = {(r.id, r.row): r for r in S.repeated_passages(documents(rows)).collect()}
-    docs = documents(rows).select("doc_id", "text", S.row_number("doc_id", "text")).collect()
-    number = {(r[0], (r[1] or "").encode()): r[2] for r in docs}
-    seen = set()
+    got = [(r.rest.doc_id, {b for s in r.spans for b in range(s.start, s.end)}, len(r.spans), bytes(r.kept)) for r in S.repeated_passages(documents(rows)).collect()]
+    expected = []
     for i, text, gone in brute(rows):
-        found = got.get((i, number[i, text]))
-        assert {b for s in (found.spans if found else []) for b in range(s.start, s.end)} == gone
-        if found:
-            seen.add((i, number[i, text]))
-            assert bytes(found.kept) == bytes(x for k, x in enumerate(text) if k not in gone)
-            assert all(a.end < b.start for a, b in zip(found.spans[:-1], found.spans[1:], strict=True))
-    assert seen == set(got) and len(seen) > 30
+        runs = sum(k - 1 not in gone for k in gone)
+        expected.append((i, gone, runs, bytes(x for k, x in enumerate(text) if k not in gone)))
+    assert sorted(map(repr, got)) == sorted(map(repr, expected))
+    assert sum(r[2] > 0 for r in got) > 30
 
 
 def test_no_documents(documents):
