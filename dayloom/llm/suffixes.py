@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dayloom.llm.common import map_batches, rolling_hash, text_bytes
+from dayloom.llm.common import rolling_hash, text_bytes
 
 LENGTH = 50  # bytes of a string that counts as repeated
 INNER = 16  # bytes of the short strings inside it
@@ -183,8 +183,8 @@ def _long(raw: bytes) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def _shared_labels(rows: DataFrame, parts: int) -> DataFrame:
-    """Labels that stand in two documents, for each document that has any: row, labels (binary)."""
+def _shared_labels(rows: DataFrame, parts: int, blocks: int) -> DataFrame:
+    """Labels that stand in two documents, packed for each block of documents: block, rows, labels."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 1 << 16) for b in batches for i in range(0, len(b), 1 << 16)):
@@ -210,45 +210,45 @@ def _shared_labels(rows: DataFrame, parts: int) -> DataFrame:
             heads = np.flatnonzero(np.append(True, label[1:] != label[:-1]))
             shared = np.repeat(np.minimum.reduceat(row, heads) != np.maximum.reduceat(row, heads), np.diff(np.append(heads, len(label))))
             label, row = label[shared], row[shared]
-            first, lists = _lists(row, label)
-            for at in range(0, len(first), 10_000):
-                yield pa.RecordBatch.from_pydict({"row": row[first[at : at + 10_000]], "labels": lists[0].slice(at, 10_000)})
+            block = row % blocks
+            first, lists = _lists(block, row, label)
+            yield pa.RecordBatch.from_pydict({"block": block[first], "rows": lists[0], "labels": lists[1]})
 
     dealt = rows.select("row", "text").mapInArrow(deal, "part int, labels binary, places binary, rows binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(meet, "row long, labels binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(meet, "block long, rows binary, labels binary")
 
 
-def _verdicts(held: DataFrame, parts: int) -> DataFrame:
-    """For documents with repeated strings: id, row, starts of stretches and bits of their repeated strings."""
+def _packed(table: pa.Table, column: str, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype)
 
-    def start():
-        def step(batch: pa.RecordBatch) -> dict | None:
+
+def _verdicts(rows: DataFrame, labels: DataFrame, parts: int, blocks: int) -> DataFrame:
+    """Repeated strings, packed for each block of documents: block, rows, ids, starts of stretches and
+    bits of those of their strings that are repeated."""
+
+    def deal(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        out = []
+        docs, known = docs.combine_chunks(), np.unique(_packed(shared, "rows", np.int64))
+        # A label and the low bits of its document's place: chance matches only cost time.
+        wanted = _packed(shared, "labels", np.uint64) | np.searchsorted(known, _packed(shared, "rows", np.int64)).astype(np.uint64) << np.uint64(48)
+        for batch in docs.to_batches() if len(known) else ():
             data, offsets = text_bytes(batch.column("text"))
-            out = []
+            all_ids, all_rows = (batch.column(c).fill_null(0).to_numpy() for c in ("id", "row"))
             for a, b in row_slices(offsets):
                 part = data[offsets[a] : offsets[b]]
                 begin, count, label, row = stretches(part, offsets[a : b + 1] - offsets[a])
-                ends = np.searchsorted(row, np.arange(b - a + 1))
-                keep = np.zeros(len(row), bool)
-                for k, cell in enumerate(batch.column("labels").slice(a, b - a)):
-                    keep[ends[k] : ends[k + 1]] = np.isin(label[ends[k] : ends[k + 1]], np.frombuffer(b"".join(cell.as_py()), np.uint64))
+                keep = np.isin(label | np.searchsorted(known, all_rows[row + a]).astype(np.uint64) << np.uint64(48), wanted)
                 begin, count, label, row = begin[keep], count[keep], label[keep], row[keep]
                 to = (label % np.uint64(parts)).astype(np.int32)
                 order = np.argsort(to, kind="stable")
                 begin, count, row, to = begin[order], count[order], row[order] + a, to[order]
                 size = count + LENGTH - 1
                 text = part[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
-                heads = np.flatnonzero(np.append(True, to[1:] != to[:-1])) if len(to) else []
-                limits, byte = np.append(heads, len(to)).astype(int), np.append(0, np.cumsum(size))
-                ids, rows = (batch.column(c).to_numpy()[row] for c in ("id", "row"))
-                place = (begin - (offsets[row] - offsets[a])).astype(np.int32)
-                for i, j in zip(limits[:-1], limits[1:], strict=True):
-                    out.append((to[i], text[byte[i] : byte[j]].tobytes(), *(x[i:j].tobytes() for x in (size.astype(np.int16), ids, rows, place))))
-            if not out:
-                return None
-            return dict(zip(("part", "text", "sizes", "ids", "rows", "starts"), map(list, zip(*out, strict=True)), strict=True)) | {"part": pa.array([x[0] for x in out], pa.int32())}
-
-        return step
+                limits, byte = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to)), np.append(0, np.cumsum(size))
+                columns = size.astype(np.int16), all_ids[row], all_rows[row], (begin - (offsets[row] - offsets[a])).astype(np.int32)
+                out += [(to[i], text[byte[i] : byte[j]].tobytes(), *(x[i:j].tobytes() for x in columns)) for i, j in zip(limits[:-1], limits[1:], strict=True)]
+        names, kinds = ("part", "text", "sizes", "ids", "rows", "starts"), [pa.int32()] + [pa.binary()] * 5
+        return pa.table([pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)], names=list(names))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[bytes, int] = {}
@@ -270,11 +270,13 @@ def _verdicts(held: DataFrame, parts: int) -> DataFrame:
         # All strings of a piece stand in its first document; that one may have some from still earlier ones.
         bits = np.where(ids > owner[of], every[of], first_documents(pieces, owner)[of])
         hit = np.flatnonzero(bits)
-        first, lists = _lists(rows[hit], starts[hit], bits[hit])
-        yield pa.RecordBatch.from_pydict({"id": ids[hit][first], "row": rows[hit][first], "starts": lists[0], "bits": lists[1]})
+        block = rows[hit] % blocks
+        first, lists = _lists(block, rows[hit], ids[hit], starts[hit], bits[hit])
+        yield pa.RecordBatch.from_pydict({"block": block[first]} | dict(zip(("rows", "ids", "starts", "bits"), lists, strict=True)))
 
-    dealt = map_batches(held, start, "part int, text binary, sizes binary, ids binary, rows binary, starts binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(judge, "id long, row long, starts binary, bits binary")
+    schema = "part int, text binary, sizes binary, ids binary, rows binary, starts binary"
+    dealt = rows.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(deal, schema)
+    return dealt.repartitionById(parts, "part").mapInArrow(judge, "block long, rows binary, ids binary, starts binary, bits binary")
 
 
 def covered(size: int, starts: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -307,34 +309,37 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     don't count as earlier than each other. A NULL id is neither earlier nor later than others.
     A NULL text is empty.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = 4 * tasks
     rest = F.struct(*(c for c in docs.columns if c != text_col)).alias("rest")
     text = F.coalesce(text_col, F.lit("")).cast("binary").alias("text")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), row_number(id_col, text_col).alias("row"), text, rest)
-    labels = _shared_labels(rows.where(F.col("id").isNotNull()), parts).groupBy("row").agg(F.collect_list("labels").alias("labels"))
-    # Both joins deal the texts by `row` in the same way, so Spark moves them once.
-    found = _verdicts(rows.join(labels, "row"), 2 * parts).groupBy("row").agg(F.collect_list(F.struct("id", "starts", "bits")).alias("found"))
-    joined = rows.join(found, "row", "left")
-
-    def start():
-        def step(batch: pa.RecordBatch) -> dict:
-            spans, kept = [], []
-            for i, text, cell in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), batch.column("found").to_pylist(), strict=True):
-                own = [c for c in cell or () if c["id"] == i]
-                runs = []
-                if own:
-                    starts, bits = (np.frombuffer(b"".join(c[k] for c in own), t) for k, t in (("starts", np.int32), ("bits", np.uint64)))
-                    runs = covered(len(text), starts, bits).tolist()
-                    limits = [0, *(x for run in runs for x in run), len(text)]
-                    text = b"".join(text[a:b] for a, b in zip(limits[::2], limits[1::2], strict=True))
-                spans.append([{"start": a, "end": b} for a, b in runs])
-                kept.append(text)
-            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            return {"rest": batch.column("rest"), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())}
-
-        return step
-
-    return map_batches(joined, start, f"rest {dict(rows.dtypes)['rest']}, spans array<struct<start:int,end:int>>, kept binary")
+    rows = rows.withColumn("block", F.pmod("row", F.lit(blocks)))
+    labels = _shared_labels(rows.where(F.col("id").isNotNull()), tasks, blocks)
+    # Both steps deal the texts by block in the same way, so Spark moves them once.
+    found = _verdicts(rows, labels, 8 * tasks, blocks)
+
+    def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
+        rows, ids, starts, bits = (_packed(found, c, t) for c, t in (("rows", np.int64), ("ids", np.int64), ("starts", np.int32), ("bits", np.uint64)))
+        order = np.argsort(rows, kind="stable")
+        rows, ids, starts, bits = rows[order], ids[order], starts[order], bits[order]
+        spans, kept = [], []
+        own_rows = docs.column("row").to_numpy()
+        limits = np.searchsorted(rows, own_rows), np.searchsorted(rows, own_rows, "right")
+        for i, text, a, b in zip(docs.column("id").to_pylist(), docs.column("text").to_pylist(), *limits, strict=True):
+            runs = []
+            if a < b and i is not None:
+                own = ids[a:b] == i
+                runs = covered(len(text), starts[a:b][own], bits[a:b][own]).tolist()
+                ends = [0, *(x for run in runs for x in run), len(text)]
+                text = b"".join(text[x:y] for x, y in zip(ends[::2], ends[1::2], strict=True))
+            spans.append([{"start": a, "end": b} for a, b in runs])
+            kept.append(text)
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        return pa.table({"rest": docs.column("rest"), "spans": pa.array(spans, kind), "kept": pa.array(kept, pa.binary())})
+
+    schema = f"rest {dict(rows.dtypes)['rest']}, spans array<struct<start:int,end:int>>, kept binary"
+    return rows.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(cut, schema)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
