@@ -56,9 +56,13 @@ class ChunkEncoder:
         known = self.chunks.get(raw)
         if known is None:
             text = raw.decode("utf-8")
-            first = WORD_END.search(text)
-            last = next((m.start() + at for at in range(len(text) - 64, -64, -64) if (m := WORD_END.search(text[max(at, 0) : at + 65]))), 0) if first else 0
-            known = text
+            first, last = WORD_END.search(text), max(map(text.rfind, " \n\t\r"))
+            while last > 0 and text[last - 1].isspace():
+                last -= 1
+            if first and last > first.start() and WORD_END.match(text, last):
+                known = text[: first.start()], self.words.encode(text[first.start() : last]), text[last:]
+            else:
+                known = text
             if self.held > KEPT_BYTES:
                 self.chunks.clear()
                 self.held = 0
