@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from .columns import col, strip_ws
 
+# Elements of a flat JSON array: a quoted text, or anything else up to a comma.
+JSON_TOKEN = r'"(?:[^"\\]|\\.)*"|[^\s,\[\]"]+'
+
 
 def _staged(c) -> tuple[Column, Column, Column]:
     """The raw text, its trimmed form and its parse as a JSON array (NULL unless text starts with '[')."""
@@ -21,7 +24,11 @@ def _from_staged(s: Column, t: Column, arr: Column) -> Column:
     is_arr = t.startswith("[")
     nested = F.exists(arr, lambda e: F.schema_of_variant(e).rlike("^(ARRAY|OBJECT)"))
     bad = is_arr & ~empty & (arr.isNull() | nested)
-    from_arr = F.transform(arr, lambda e: F.try_variant_get(e, "$", "string"))
+    plain = F.transform(arr, lambda e: F.try_variant_get(e, "$", "string"))
+    # A variant holds 1.50 as 1.5; where such numbers can occur, they are taken from the text.
+    tokens = F.regexp_extract_all(t, F.lit(JSON_TOKEN), F.lit(0))
+    written = F.zip_with(plain, tokens, lambda v, token: F.when(token.rlike("^-?[0-9]"), token).otherwise(v))
+    from_arr = F.when(arr.isNotNull() & ~nested & t.rlike("[0-9][.eE]"), written).otherwise(plain)
     quoted = s.startswith('"') & s.endswith('"') & (F.length(s) >= 2)
     one = F.when(quoted, F.substring(s, F.lit(2), F.length(s) - 2)).otherwise(s)
     empty_arr = F.array().cast("array<string>")

@@ -35,7 +35,7 @@ def _base62_value(body: Column) -> Column:
 def _hex_of_decimal(n: Column) -> Column:
     """Upper-case hex digits of a non-negative decimal(38,0) below 2**126."""
     two64 = F.lit(_TWO_64).cast("decimal(38,0)")
-    hi = F.floor(n / two64).cast("bigint")
+    hi = F.call_function("div", n, two64)  # whole division: `/` would round
     lo = (n - hi.cast("decimal(38,0)") * two64).cast("decimal(38,0)")
     lo_hex = F.conv(lo.cast("string"), 10, 16)
     return F.when(hi > 0, F.concat(F.hex(hi), F.lpad(lo_hex, 16, "0"))).otherwise(lo_hex)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from .columns import col
 
-# Fixed-offset zone ids the JVM accepts, such as GMT+08:00, UTC-5 or +05:30.
-FIXED_OFFSET = r"^(GMT|UTC|UT)?[+-]([01]?[0-9])(:[0-5][0-9]){0,2}$"
+# Fixed-offset zone ids the JVM accepts, such as GMT+08:00, UTC-5 or +05:30; 18 hours at most.
+FIXED_OFFSET = r"^(GMT|UTC|UT)?[+-]((0?[0-9]|1[0-7])(:[0-5][0-9]){0,2}|18(:00){0,2})$"
+# Names of the time-zone database that the JVM leaves out.
+LEFT_OUT = {"EST": "-05:00", "MST": "-07:00", "HST": "-10:00", "ROC": "Asia/Taipei"}
 
 
 @lru_cache(maxsize=1)
@@ -18,7 +20,7 @@ def _region_ids() -> tuple[str, ...]:
     """Region zone ids known to the JVM's time-zone database (about 600 names)."""
     spark = SparkSession.getActiveSession()
     if spark is None:
-        return ("UTC", "GMT")
+        raise RuntimeError("time zones are read from an active Spark session")
     ids = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
     return tuple(sorted(str(z) for z in ids))
 
@@ -32,6 +34,8 @@ def client_zone(zone) -> Column:
     """The client's zone; NULL or empty means UTC, an unknown name gives NULL."""
     z = col(zone)
     z = F.when(z.isNull() | (z == ""), F.lit("UTC")).otherwise(z)
+    for name, same in LEFT_OUT.items():
+        z = F.when(z == name, F.lit(same)).otherwise(z)
     return F.when(known_zone(z), z)
 
 
@@ -43,7 +47,10 @@ def utc_wallclock(wallclock, zone) -> Column:
 
 def event_instant(wallclock, zone) -> Column:
     """The instant (timestamp) of a client wall clock read in the client's zone."""
-    return F.to_utc_timestamp(utc_wallclock(wallclock, zone), "UTC")
+    utc = utc_wallclock(wallclock, zone)
+    if SparkSession.getActiveSession().conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT"):
+        return utc.cast("timestamp")
+    return F.concat(utc.cast("string"), F.lit("Z")).cast("timestamp")  # else the session's zone would shift it
 
 
 def utc_wallclock_date(ts_ntz, report_zone: str) -> Column:

@@ -15,7 +15,6 @@ from ..functions.columns import non_empty, present, url_host
 from ..functions.items import with_item_list
 from ..functions.referral import referral_user_id
 from ..sources.event_logs import RAW_COLUMNS
-from .joins import small_side
 
 # Raw columns that do not take part in the event fingerprint.
 NOT_FINGERPRINTED = ("line_no", "logAt", "logAt_day", "oss_key_date")
@@ -36,7 +35,7 @@ NAN_TEXTS = ("NaN", "nan")
 def pending_file_events(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Raw rows of files the ledger marks not analysed (analyze_state 0, key containing '.log')."""
     pending = ledger.filter((F.col("analyze_state") == 0) & F.col("oss_key").contains(".log")).select("oss_key")
-    return raw.join(small_side(pending.distinct()), "oss_key", "left_semi")
+    return raw.join(pending.distinct(), "oss_key", "left_semi")
 
 
 def product_line(raw: DataFrame, version: str = params.PRODUCT_LINE) -> DataFrame:
@@ -58,7 +57,7 @@ def exclude_test_users(raw: DataFrame, users: DataFrame, domains=params.TEST_EMA
     An anti-join (not NOT IN), so a NULL id among the test users cannot drop
     every logged-in row, and the plan stays a hash join.
     """
-    ids = small_side(test_user_ids(users, domains))
+    ids = test_user_ids(users, domains)
     return raw.join(ids, present(F.col("prop_user_id")) & (F.col("prop_user_id") == F.col("_test_uid")), "left_anti")
 
 
@@ -72,7 +71,7 @@ def tenant_pairs(domains: DataFrame) -> DataFrame:
 
 def attach_tenant(raw: DataFrame, domains: DataFrame) -> DataFrame:
     """Left join from the URL host to (domain, tenant) pairs; k matching pairs give k rows."""
-    pairs = small_side(tenant_pairs(domains))
+    pairs = tenant_pairs(domains)
     return (
         raw.withColumn("_host", url_host(F.col("prop_url")))
         .join(pairs, F.col("_host") == F.col("_domain"), "left")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from .. import params
 from ..plans.downloads import day_spine
-from .joins import small_side
 
 EPOCH = _dt.datetime(1970, 1, 1)
 
@@ -117,7 +116,7 @@ def pending_keys(ledger: DataFrame) -> DataFrame:
 def mark_files(ledger: DataFrame, keys: DataFrame, analyze_state: int) -> DataFrame:
     """Set analyze_state for the listed keys; other flags and other keys are unchanged."""
     hit = keys.select(F.col("oss_key").alias("_k"), F.lit(True).alias("_hit")).distinct()
-    j = ledger.join(small_side(hit), ledger["oss_key"] == F.col("_k"), "left")
+    j = ledger.join(hit, ledger["oss_key"] == F.col("_k"), "left")
     state = F.when(F.col("_hit"), F.lit(analyze_state)).otherwise(F.col("analyze_state"))
     return j.select("oss_key", "record_state", state.cast("int").alias("analyze_state"),
                     "device_info_analyze_state", "first_pay_state")
@@ -143,7 +142,7 @@ def purge_rows(df: DataFrame, file_date: _dt.date | None = None, keys: DataFrame
         seg = file_date_segment(F.col("oss_key"))
         out = out.filter(seg.isNull() | (seg != F.lit(file_date.isoformat())))
     if keys is not None:
-        out = out.join(small_side(keys.select("oss_key").distinct()), "oss_key", "left_anti")
+        out = out.join(keys.select("oss_key").distinct(), "oss_key", "left_anti")
     return out
 
 

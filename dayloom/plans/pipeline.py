@@ -3,8 +3,8 @@
 All jobs read and write one Warehouse. The event tables are partitioned so
 that each job rewrites only what it touched:
 
-- raw_events by file date (oss_key_date): ingest appends, a purge rewrites the
-  file dates it removes rows from;
+- raw_events by file date (oss_key_date): ingest replaces the rows of its
+  files, a purge rewrites the file dates it removes rows from;
 - detail by business day (dt): a detail build replaces, within the days its
   batch touches, the rows of the batch's files; summaries and reports read
   only the days they refresh (partition pruning);
@@ -30,7 +30,7 @@ from ..operators import refresh as RF
 from ..operators.context import with_context
 from ..operators.detail import DETAIL_COLUMNS, build_event_detail
 from ..sources import feeds as FD
-from ..sources.event_logs import event_rejects, ingest_event_logs
+from ..sources.event_logs import event_rejects, file_lineage, ingest_event_logs
 from ..sources.tables import Tables
 from . import downloads as DL
 from . import engagement as G
@@ -49,6 +49,8 @@ DEVICE_DAILY = "device_daily"
 USER_DAILY = "user_daily"
 ITEMS_DAILY = "content_item_device_daily"
 RUN_STEPS = "run_steps"
+# Stored feeds that reports depend on.
+FEEDS = ("download_detail", "attributed_installs", "video_daily")
 
 # The twelve daily reports, in the order a refresh runs them.
 REPORTS = (
@@ -72,16 +74,19 @@ def seed_ledger(wh: Warehouse, ledger: DataFrame) -> None:
         wh.overwrite(LEDGER, ledger.select("oss_key", *RF.LEDGER_FLAGS))
 
 
-def ingest(wh: Warehouse, lines: DataFrame, run_ts: _dt.datetime = params.RUN_TS,
+def ingest(wh: Warehouse, lines: DataFrame, run_ts: _dt.datetime,
            register_files: bool = True, clock: _dt.datetime | None = None) -> None:
-    """Append accepted lines to raw_events, refused ones to raw_rejects, then register the files.
+    """Store accepted lines in raw_events, refused ones in raw_rejects, then register the files.
 
+    Rows that an earlier, stopped run stored for the same files are replaced.
     Rows are stamped with `run_ts`; a line without a client time takes `clock`
     (default `run_ts`).
     """
     raw = wh.stamp(ingest_event_logs(lines, clock or run_ts), run_ts)
-    wh.append(RAW, raw, ["oss_key_date"])
-    wh.append(REJECTS, wh.stamp(event_rejects(lines), run_ts))
+    replace_by_file(wh, RAW, raw, "oss_key_date")
+    dated = file_lineage(event_rejects(lines).withColumn("oss_create_at", F.lit(0).cast("bigint")))
+    replace_by_file(wh, REJECTS, wh.stamp(dated.select("oss_key", "line_no", "reason", "oss_key_date"), run_ts),
+                    "oss_key_date")
     if register_files:
         register(wh, lines)
 
@@ -91,8 +96,7 @@ def register(wh: Warehouse, lines: DataFrame) -> None:
     wh.overwrite(LEDGER, RF.register_files(ledger, lines.select("oss_key")))
 
 
-def build_detail(wh: Warehouse, users: DataFrame, domains: DataFrame,
-                 run_ts: _dt.datetime = params.RUN_TS) -> list[_dt.date]:
+def build_detail(wh: Warehouse, users: DataFrame, domains: DataFrame, run_ts: _dt.datetime) -> list[_dt.date]:
     """Build detail rows of pending files, replace them by file within the touched days, mark the files.
 
     Returns the business days the batch touched.
@@ -103,26 +107,28 @@ def build_detail(wh: Warehouse, users: DataFrame, domains: DataFrame,
     batch = wh.stamp(batch, run_ts).checkpoint(eager=True)
     replace_by_file(wh, DETAIL, batch)
     # The ledger is written only after the detail rows: a failure above leaves the files pending.
-    scanned = pending_raw.select("oss_key").distinct()
+    scanned = pending_raw.select("oss_key")
+    if wh.exists(REJECTS):  # a file whose lines were all refused is done too
+        scanned = scanned.union(wh.table(REJECTS).select("oss_key"))
     wh.overwrite(LEDGER, RF.mark_analysed(wh.table(LEDGER), scanned))
     return _days(batch)
 
 
-def replace_by_file(wh: Warehouse, table: str, batch: DataFrame) -> None:
+def replace_by_file(wh: Warehouse, table: str, batch: DataFrame, part: str = "dt") -> None:
     """Within the days the batch touches, drop stored rows of the batch's files, then add the batch."""
-    days = _days(batch)
     if not wh.exists(table):
-        wh.append(table, batch, ["dt"])
+        wh.append(table, batch, [part])
         return
+    days = _days(batch, part)
     keys = batch.select("oss_key").distinct()
     # Rows without a business day share one partition; keep other files' rows there too.
-    touched = F.col("dt").isin(*days) | F.col("dt").isNull()
+    touched = F.col(part).isin(*days) | F.col(part).isNull()
     kept = wh.table(table).filter(touched).join(keys, "oss_key", "left_anti")
     merged = kept.unionByName(wh._ordered(table, batch)).checkpoint(eager=True)
-    wh.replace_partitions(table, merged, days, "dt")
+    wh.replace_partitions(table, merged, [*days, None], part)
 
 
-def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFrame | None = None) -> list[str]:
+def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Remove raw and detail rows of one file date and/or listed files; their ledger rows become pending.
 
     Only partitions that held purged rows are rewritten. Returns the purged keys.
@@ -142,21 +148,20 @@ def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFram
         if undated:
             sel = sel | F.col(part).isNull()
         remaining = RF.purge_rows(t.filter(sel), None, gone).checkpoint(eager=True)
-        wh.replace_partitions(table, remaining, touched, part)
+        wh.replace_partitions(table, remaining, [*touched, *[None] * undated], part)
     wh.overwrite(LEDGER, RF.mark_files(wh.table(LEDGER), gone, 0))
-    return [r[0] for r in gone.collect()]
+    return gone
 
 
 def replay_file_date(wh: Warehouse, lines: DataFrame, file_date: _dt.date, users: DataFrame,
-                     domains: DataFrame, run_ts: _dt.datetime = params.RUN_TS) -> None:
+                     domains: DataFrame, run_ts: _dt.datetime) -> None:
     """Purge one arrival date, re-ingest its files and rebuild their detail rows.
 
     Safe to repeat: the purge removes whatever an earlier replay wrote.
     """
     purge_files(wh, file_date=file_date)
     day_lines = lines.filter(RF.file_date_segment(F.col("oss_key")) == F.lit(file_date.isoformat()))
-    wh.append(RAW, wh.stamp(ingest_event_logs(day_lines, run_ts), run_ts), ["oss_key_date"])
-    register(wh, day_lines)
+    ingest(wh, day_lines, run_ts)
     build_detail(wh, users, domains, run_ts)
 
 
@@ -168,12 +173,17 @@ def _merge_first(wh: Warehouse, table: str, new_rows: DataFrame, key: str, run_t
     batch = S.first_active(new_rows, key)
     merged = S.merge_first_active(existing, batch, key).checkpoint(eager=True)
     moved = _days(merged.filter(F.col("previous_date").isNotNull()), "previous_date")
-    out = merged.select(key, "first_active_date").withColumn(STAMP, F.lit(run_ts).cast("timestamp_ntz"))
+    now = F.lit(run_ts).cast("timestamp_ntz")
+    if existing is None:
+        out = merged.select(key, "first_active_date", now.alias(STAMP))
+    else:  # only inserted and moved rows get a new stamp
+        out = merged.join(existing.select(key, F.col(STAMP).alias("_old_stamp")), key, "left").select(
+            key, "first_active_date", F.when(F.col("changed"), now).otherwise(F.col("_old_stamp")).alias(STAMP))
     wh.overwrite(table, out)
     return moved
 
 
-def refresh_summaries(wh: Warehouse, run_ts: _dt.datetime = params.RUN_TS,
+def refresh_summaries(wh: Warehouse, run_ts: _dt.datetime,
                       days: list[_dt.date] | None = None) -> list[_dt.date]:
     """Refresh first-active tables and the three daily summaries for changed days.
 
@@ -212,13 +222,13 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
     """Each report as a function of its first and last day, over the stored detail and summaries."""
     ctx = wh.table(DETAIL)
     dev, usr, items = wh.table(DEVICE_DAILY), wh.table(USER_DAILY), wh.table(ITEMS_DAILY)
-    downloads = DL.download_daily(DL.build_download_detail(FD.load_ios_sales(t.ios_sales_report),
-                                                           FD.load_android_installs(t.android_installs)))
+    sales, installs = FD.load_ios_sales(t.ios_sales_report), FD.load_android_installs(t.android_installs)
     attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
     videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
     return {
         "report_daily_total": lambda a, b: R.report_daily_total(dev, usr, a, b),
-        "report_daily_new": lambda a, b: R.report_daily_new(dev, usr, downloads, a, b),
+        "report_daily_new": lambda a, b: R.report_daily_new(
+            dev, usr, DL.download_daily(DL.build_download_detail(sales, installs, a, b)), a, b),
         "report_content_performance": lambda a, b: G.report_content_performance(ctx, a, b),
         "report_tryon_confirm": lambda a, b: R.report_tryon_confirm(spark, ctx, a, b),
         "report_tryon_add_cart": lambda a, b: R.report_tryon_add_cart(spark, ctx, a, b),
@@ -239,11 +249,22 @@ def report_days(wh: Warehouse, as_of: _dt.date) -> list[_dt.date]:
     dev = wh.table(DEVICE_DAILY)
     dev_changed = RF.changed_dates(dev, reports, as_of)
     usr_changed = RF.changed_dates(wh.table(USER_DAILY), reports, as_of)
-    return _days(RF.report_refresh_dates(dev, dev_changed, usr_changed, as_of))
+    days = RF.report_refresh_dates(dev, dev_changed, usr_changed, as_of)
+    for feed in FEEDS:
+        if wh.exists(feed):
+            days = days.union(RF.changed_dates(wh.table(feed), reports, as_of))
+    return _days(days)
 
 
-def refresh_reports(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date = params.AS_OF,
-                    run_ts: _dt.datetime = params.RUN_TS, days: list[_dt.date] | None = None,
+def month_days(days: list[_dt.date], as_of: _dt.date) -> list[_dt.date]:
+    """Every day up to as_of of the months that the days lie in."""
+    months = {(d.year, d.month) for d in days}
+    spans = ((_dt.date(y, m, 1) + _dt.timedelta(days=n) for n in range(31)) for y, m in months)
+    return sorted(d for span in spans for d in span if (d.year, d.month) in months and d <= as_of)
+
+
+def refresh_reports(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date,
+                    run_ts: _dt.datetime, days: list[_dt.date] | None = None,
                     only: tuple[str, ...] = REPORTS) -> list[_dt.date]:
     """Replace the listed days in every report, in a fixed order; the first failure stops the run.
 
@@ -253,12 +274,13 @@ def refresh_reports(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.da
     if not todo:
         return []
     builders = report_builders(spark, wh, t, as_of)
-    first, last = todo[0], todo[-1]
     for name in REPORTS:
         if name not in only:
             continue
-        df = builders[name](first, last).filter(F.col("dt").isin(*todo))
-        wh.replace_partitions(name, wh.stamp(df, run_ts), todo)
+        # Monthly visitors of a whole month move with any of its days.
+        own = sorted({*todo, *month_days(todo, as_of)}) if name == "report_duration_frequency" else todo
+        df = builders[name](own[0], own[-1]).filter(F.col("dt").isin(*own))
+        wh.replace_partitions(name, wh.stamp(df, run_ts), own)
     return todo
 
 
@@ -273,15 +295,15 @@ def nightly_steps(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date
     def feeds():
         ios = FD.load_ios_sales(t.ios_sales_report)
         android = FD.load_android_installs(t.android_installs)
-        detail = DL.build_download_detail(ios, android).filter(F.col("dt").between(F.lit(lo), F.lit(as_of - d(days=1))))
-        days = _days(detail)
-        wh.replace_partitions("download_detail", wh.stamp(detail, run_ts), days)
+        yesterday = as_of - d(days=1)
+        wh.replace_changed("download_detail", DL.build_download_detail(ios, android, lo, yesterday), run_ts, lo, yesterday)
         attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
-        wh.replace_partitions("attributed_installs", wh.stamp(attributed, run_ts), _days(attributed))
+        wh.replace_changed("attributed_installs", attributed, run_ts,
+                           as_of - d(days=params.ATTRIBUTION_WINDOW_DAYS - 1), as_of)
         spend = FD.load_ad_spend(t.ad_spend).withColumn("dt", F.to_date("date"))
-        wh.replace_partitions("ad_spend", wh.stamp(spend, run_ts), _days(spend))
+        wh.replace_changed("ad_spend", spend, run_ts)
         videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
-        wh.replace_partitions("video_daily", wh.stamp(videos, run_ts), _days(videos))
+        wh.replace_changed("video_daily", videos, run_ts, as_of - d(days=params.VIDEO_WINDOW_DAYS - 1), as_of)
 
     def events():
         seed_ledger(wh, t.file_ledger)
@@ -301,8 +323,8 @@ def nightly_steps(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date
     ]
 
 
-def nightly_run(spark: SparkSession, wh: Warehouse, t: Tables, run_id: str, as_of: _dt.date = params.AS_OF,
-                run_ts: _dt.datetime = params.RUN_TS, stop_after: str | None = None) -> DataFrame:
+def nightly_run(spark: SparkSession, wh: Warehouse, t: Tables, run_id: str, as_of: _dt.date,
+                run_ts: _dt.datetime, stop_after: str | None = None) -> DataFrame:
     """Run every step in order; a step recorded as done for `run_id` is skipped (resume after a stop).
 
     A failing step raises and leaves later steps undone; rerunning with the

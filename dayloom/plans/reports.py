@@ -261,10 +261,9 @@ def dedupe_channels(channels: DataFrame) -> DataFrame:
 
 def report_post_tryon_confirm(ctx: DataFrame, posts: DataFrame, first: _dt.date = params.FIRST_DAY,
                               last: _dt.date = params.LAST_DAY) -> DataFrame:
-    from ..operators.joins import small_side
     rows = in_days(_confirm_rows(ctx), first, last)
     counts = _pv_uv(rows, ["dt", "post_code"])
-    j = counts.join(small_side(dedupe_posts(posts)), "post_code", "inner")
+    j = counts.join(dedupe_posts(posts), "post_code", "inner")
     return j.select("dt", "post_id", "post_code", "post_name", "creator", _zero("click_use_pv"), _zero("click_use_uv"),
                     ratio(_zero("click_use_pv"), _zero("click_use_uv")).alias("avg_click_use_count_per_user"))
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,12 @@ from pyspark.sql.types import StructType
 STAMP = "update_time"
 
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
 def _sql_literal(v) -> str:
+    if v is None:
+        return "NULL"
     if isinstance(v, _dt.datetime):
         return f"TIMESTAMP_NTZ'{v.isoformat(sep=' ')}'"
     if isinstance(v, _dt.date):
@@ -83,6 +90,16 @@ class Warehouse:
         cols = [c.name for c in self.spark.catalog.listColumns(f"{self.db}.{table}")]
         return df.select(*cols)
 
+    @contextmanager
+    def _overwriting(self, mode: str) -> Iterator[None]:
+        """Set what an overwrite replaces, whatever the session's own setting is."""
+        old = self.spark.conf.get(OVERWRITE_MODE)
+        self.spark.conf.set(OVERWRITE_MODE, mode)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(OVERWRITE_MODE, old)
+
     def stamp(self, df: DataFrame, run_ts: _dt.datetime) -> DataFrame:
         """Set the write stamp of every row to the run clock."""
         return df.withColumn(STAMP, F.lit(run_ts).cast("timestamp_ntz"))
@@ -90,6 +107,8 @@ class Warehouse:
     def replace_partitions(self, table: str, df: DataFrame, values=None, partition_by: str = "dt") -> None:
         """Replace the partitions `df` carries; listed `values` absent from `df` end up empty.
 
+        None among the values is the partition of rows without a value.
+
         A new table is created partitioned by `partition_by`.
 
         `values` is a short list (report or refresh days), so the set of
@@ -102,30 +121,48 @@ class Warehouse:
             raise ValueError(f"{table}: replace_partitions needs one partition column")
         p = part[0]
         out = self._ordered(table, df)
-        out.write.insertInto(self.name(table), overwrite=True)
-        if values is None:
-            return
-        listed = {v for v in values if v is not None}
-        if not listed:
+        with self._overwriting("dynamic"):
+            out.write.insertInto(self.name(table), overwrite=True)
+        if not values:
             return
-        present = {r[0] for r in df.select(p).filter(F.col(p).isin(*listed)).distinct().collect()}
+        wanted = F.col(p).isin(*(v for v in values if v is not None)) | F.col(p).isNull()
+        present = {r[0] for r in df.select(p).filter(wanted).distinct().collect()}
         data_cols = [f for f in out.schema.fields if f.name != p]
         empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
-        for v in sorted(listed - present):
+        for v in set(values) - present:
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name(table)} PARTITION ({p} = {_sql_literal(v)}) SELECT {empty} WHERE false"
             )
 
+    def replace_changed(self, table: str, df: DataFrame, run_ts: _dt.datetime, first: _dt.date | None = None,
+                        last: _dt.date | None = None) -> None:
+        """Replace the days of `df`, and stored days from `first` to `last`, whose rows differ from the stored ones.
+
+        Days that stay the same keep their stamp, so later refreshes pass them over.
+        """
+        days = [r[0] for r in df.select("dt").distinct().collect()]
+        if self.exists(table):
+            row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
+            due = F.col("dt").isin(*(d for d in days if d is not None)) | F.col("dt").isNull()
+            if first is not None:
+                due = due | F.col("dt").between(F.lit(first), F.lit(last))
+            sides = [d.groupBy("dt").agg(F.count("*").alias("n"), F.sum(row).alias("h"))
+                     for d in (df, self.table(table).filter(due))]
+            # Days with different rows, or on one side only, have two different summaries or a single one.
+            differ = sides[0].union(sides[1]).groupBy("dt").agg(
+                F.count("*").alias("sides"), F.count_distinct("n", "h").alias("kinds")).filter("sides < 2 OR kinds > 1")
+            days = [r[0] for r in differ.select("dt").collect()]
+        if days or not self.exists(table):
+            some = F.col("dt").isin(*(d for d in days if d is not None))
+            rows = df.filter(some | F.col("dt").isNull() if None in days else some)
+            self.replace_partitions(table, self.stamp(rows, run_ts), days)
+
     def overwrite(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Rewrite the whole table. A plan that reads the table is checkpointed first."""
         if self.exists(table):
             df = df.checkpoint(eager=True)
-            parts = self.partition_columns(table)
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            try:
+            with self._overwriting("static"):
                 self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
-            finally:
-                self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
             return
         self.create(table, df.schema, partition_by)
         self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)

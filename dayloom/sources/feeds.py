@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import blank_to_null
-from ..operators.joins import small_side
 
 IOS_COLUMNS = (
     "begin_date", "end_date", "units", "product_type_identifier", "developer_proceeds", "customer_price",
@@ -155,7 +154,7 @@ def load_android_installs(installs: DataFrame) -> DataFrame:
     ranges = rows.groupBy(F.col("package_name").alias("_pkg"), F.col("_month").alias("_m")).agg(
         F.min("_date").alias("_lo"), F.max("_date").alias("_hi"))
     newer = rows.join(
-        small_side(ranges),
+        ranges,
         (F.col("package_name") == F.col("_pkg")) & (F.col("_m") > F.col("_month"))
         & F.col("_date").between(F.col("_lo"), F.col("_hi")),
         "left_anti",
@@ -186,7 +185,7 @@ def load_attributed_installs(rows: DataFrame, window_days: int = 30) -> DataFram
         .withColumn("_lo", F.date_sub("_hi", window_days - 1))
     )
     kept = df.join(
-        small_side(fetches),
+        fetches,
         (F.col("platform") == F.col("_p")) & (F.col("app_id") == F.col("_a"))
         & (F.col("_f") > F.col("fetched_at")) & F.col("dt").between(F.col("_lo"), F.col("_hi")),
         "left_anti",

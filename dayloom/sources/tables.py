@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import prepare
+
 # Declared schemas of the delivered inputs; reading with them never infers.
 SCHEMAS = {
     "app_log": (
@@ -60,7 +62,7 @@ class Tables:
     """Lazily read input tables of one folder; each table is read at most once per instance."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = prepare(spark)  # the settings that the jobs over these tables rely on
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
