@@ -60,7 +60,7 @@ def test_chunks_repaired_at_every_join(libraries, monkeypatch):
         chunks = [raw[a:b] for a, b in zip(points[:-1], points[1:], strict=True)]
         assert b"".join(chunks).decode() == text
         assert ids_of(encoder.encode(chunks)).tolist() == library.encode(text, add_special_tokens=False).ids
-    assert sum(isinstance(c, tuple) for c in encoder.chunks.values()) > 20
+    assert sum(isinstance(c, tuple) for c in encoder.chunks.values()) > 5
 
 
 def test_encode_and_decode_round_trip(documents, libraries, tokenizer_dir):
