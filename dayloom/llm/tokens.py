@@ -6,6 +6,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,6 +31,22 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
 
 
+class PieceIds(dict[str, bytes]):
+    """Ids of pieces, made on first use; emptied when it holds `capacity` pieces."""
+
+    def __init__(self, make: Callable[[str], bytes], capacity: int):
+        super().__init__()
+        self.make = make
+        self.capacity = capacity
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.make(piece)
+        if len(self) >= self.capacity:
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class WordCache:
     """Encodes texts piece by piece and remembers the ids of pieces.
 
@@ -38,22 +55,25 @@ class WordCache:
     holds `capacity` pieces, so its memory is bounded.
     """
 
-    def __init__(self, path: str, capacity: int = 300_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.drops_space = self.tokenizer.encode(" \n", add_special_tokens=False).ids == []
-        self.pieces = (BARE_PIECE if self.drops_space else PIECE).findall
+        self.pieces = str.split if self.drops_space else PIECE.findall
         self.written = {i: "".join(byte_characters()[b] for b in chr(i).encode()) for i in range(256)}
-        self.capacity = capacity
-        self.known: dict[str, bytes] = {}
+        self.known = PieceIds(self._ids, capacity)
 
-    def _ids(self, piece: str) -> list[int]:
+    def _ids(self, piece: str) -> bytes:
         if PLAIN_WORD.fullmatch(piece):  # one word for the model, which needs no splitting
-            return [t.id for t in self.model.tokenize((piece.lower() if self.drops_space else piece).translate(self.written))]
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
+            ids = [t.id for t in self.model.tokenize((piece.lower() if self.drops_space else piece).translate(self.written))]
+        elif self.drops_space and len(parts := BARE_PIECE.findall(piece)) > 1:
+            return b"".join([self.known[part] for part in parts])
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
@@ -61,17 +81,7 @@ class WordCache:
             return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if self.drops_space and text.isascii() and "<|" not in text:
             text = text.lower()  # fewer different pieces; special tokens must keep their case
-        pieces, known = self.pieces(text), self.known
-        try:
-            return b"".join(map(known.__getitem__, pieces))
-        except KeyError:
-            pass
-        if len(known) > self.capacity:
-            known.clear()
-        for piece in pieces:
-            if piece not in known:
-                known[piece] = array("i", self._ids(piece)).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        return b"".join(map(self.known.__getitem__, self.pieces(text)))
 
 
 def byte_values(path: str) -> list[bytes]:
