@@ -43,6 +43,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def row_slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of rows with about `size` bytes of text each, and at least one row."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
+        yield first, last
+        first = last
+
+
 def rolling_hash(data: np.ndarray, width: int, dtype: type = np.uint64) -> np.ndarray:
     """A polynomial hash of the `width` bytes that start at each position.
 

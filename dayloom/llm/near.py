@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dayloom.llm.common import map_batches, text_bytes
+from dayloom.llm.common import map_batches, row_slices, text_bytes
 
 WIDTH = 5  # words in a window
 SIMILARITY = 0.8
 SKETCHES = 12
+SLICE_BYTES = 1 << 18  # texts sketched at once; this takes about a hundred times their size
 BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -193,10 +194,13 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def start():
         def step(batch: pa.RecordBatch) -> dict:
-            found, full = order_sketches(*text_bytes(batch.column("text")))
-            sizes = np.zeros(len(batch) + 1, np.int32)
-            sizes[full + 1] = SKETCHES
-            return {"id": batch.column("id"), "key": batch.column("key"), "sketch": pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), found.ravel())}
+            data, offsets = text_bytes(batch.column("text"))
+            sizes, values = np.zeros(len(batch) + 1, np.int32), [np.zeros(0, np.int64)]
+            for a, b in row_slices(offsets, SLICE_BYTES):
+                found, full = order_sketches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                sizes[a + full + 1] = SKETCHES
+                values.append(found.ravel())
+            return {"id": batch.column("id"), "key": batch.column("key"), "sketch": pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(values))}
 
         return step
 

@@ -18,22 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dayloom.llm.common import rolling_hash, text_bytes
+from dayloom.llm.common import rolling_hash, row_slices, text_bytes
 
 LENGTH = 50  # bytes of a string that counts as repeated
 INNER = 16  # bytes of the short strings inside it
 MOST_STARTS = 62  # strings that begin in one stretch; their verdicts fit in the bits of an integer
 SHARD_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 4 << 20  # text that is hashed at once
+GROUPS = 32  # groups of labels that a task judges one after another; small ones sort faster
 
-
-def row_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows with about SLICE_BYTES of text each."""
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
-        yield first, last
-        first = last
+DEALT_LABELS = pa.schema({"part": pa.int32()} | dict.fromkeys(("labels", "places", "rows"), pa.binary()))
+SHARED_LABELS = pa.schema({"block": pa.int64(), "marks": pa.binary()})
+DEALT_PIECES = pa.schema({"part": pa.int32(), "block": pa.int64()} | dict.fromkeys(("text", "sizes", "groups", "ids", "places", "starts"), pa.binary()))
+VERDICTS = pa.schema({"block": pa.int64()} | dict.fromkeys(("places", "starts", "bits"), pa.binary()))
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,7 +71,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     two = one[:-1] << np.uint64(9) | one[1:]
     three = two[:-1] << np.uint64(9) | one[2:]
     key = (two[:-2] << np.uint64(18) | two[2:])[:n] << np.uint64(27) | three[4:]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     sorted_key = key[order]
     new = np.append(True, sorted_key[1:] != sorted_key[:-1])
     at = np.arange(n)
@@ -86,7 +83,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     while len(places):
         open_ = order[places]
         group, follow = rank[open_], rank[np.minimum(open_ + done, n)]
-        by = np.lexsort((follow, group))
+        by = np.argsort(group * (n + 1) + follow)
         open_, group, follow = open_[by], group[by], follow[by]
         order[places] = open_
         new = np.append(True, (group[1:] != group[:-1]) | (follow[1:] != follow[:-1]))
@@ -133,6 +130,7 @@ def first_documents(pieces: list[bytes], documents: np.ndarray) -> np.ndarray:
     shards: list[tuple[np.ndarray, ...]] = []
     sizes = np.array([len(p) for p in pieces])
     shard_of = np.cumsum(sizes) // SHARD_BYTES
+    several = len(pieces) and shard_of[-1] > shard_of[0]
     for shard in np.unique(shard_of):
         own = np.flatnonzero(shard_of == shard)
         text = np.frombuffer(b"".join(pieces[i] for i in own), np.uint8)
@@ -145,7 +143,7 @@ def first_documents(pieces: list[bytes], documents: np.ndarray) -> np.ndarray:
         order, group = order[begins[order]], group[begins[order]]
         heads = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
         least = np.minimum.reduceat(documents[piece[order]], heads)
-        strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[order[heads]].copy().view(f"S{LENGTH}").ravel()
+        strings = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[order[heads]].copy().view(f"S{LENGTH}").ravel() if several else None
         shards.append((strings, least, np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(order)))), piece[order], place[order]))
     bits = np.zeros(len(pieces), np.uint64)
     for k, (strings, least, group, piece, place) in enumerate(shards):
@@ -160,130 +158,152 @@ def first_documents(pieces: list[bytes], documents: np.ndarray) -> np.ndarray:
     return bits
 
 
-def _lists(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, list[pa.Array]]:
-    """Values gathered by key: the place of one row of each key, and a binary array for each kind of value."""
-    order = np.argsort(keys, kind="stable")
-    heads = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1])) if len(keys) else np.zeros(0, np.int64)
-    ends = np.append(heads, len(keys))
-    return order[heads], [pa.Array.from_buffers(pa.binary(), len(heads), [None, pa.py_buffer((ends * v.itemsize).astype(np.int32)), pa.py_buffer(v[order])]) for v in values]
+def _pack(values: np.ndarray, width: int) -> bytes:
+    """The low `width` bytes of integers, all first bytes before all second ones, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1)[:, :width].T.tobytes()
 
 
-def _numbers(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
-    return np.frombuffer(cell.as_py(), dtype)
+def _unpack(cell: pa.BinaryScalar, width: int, dtype: type) -> np.ndarray:
+    planes = np.frombuffer(cell.as_py(), np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], np.dtype(dtype).itemsize), np.uint8)
+    out[:, :width] = planes.T
+    return out.view(dtype).ravel()
 
 
-def _short(labels: np.ndarray) -> np.ndarray:
-    """Labels in six bytes each, which is enough to keep chance matches rare."""
-    return labels.view(np.uint8).reshape(-1, 8)[:, :6].copy().view("V6").ravel()
+def _lists(keys: np.ndarray, *columns: tuple[np.ndarray, int]) -> Iterator[tuple]:
+    """For every key, the key and its values of each column, packed in so many bytes."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    columns = [(values[order], width) for values, width in columns]
+    limits = np.append(np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)).tolist()
+    for i, j in zip(limits[:-1], limits[1:], strict=True):
+        yield int(keys[i]), *(_pack(values[i:j], width) for values, width in columns)
 
 
-def _long(raw: bytes) -> np.ndarray:
-    out = np.zeros((len(raw) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(raw, np.uint8).reshape(-1, 6)
-    return out.view(np.uint64).ravel()
+def _mark(label: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Six bytes that stand for a label in a row. A chance match only costs time."""
+    return label ^ row.view(np.uint64) & np.uint64((1 << 48) - 1)
 
 
 def _shared_labels(rows: DataFrame, parts: int, blocks: int) -> DataFrame:
-    """Labels that stand in two documents, packed for each block of documents: block, rows, labels."""
+    """Labels that stand in two documents, packed for each block of documents: block, marks."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 1 << 16) for b in batches for i in range(0, len(b), 1 << 16)):
             data, offsets = text_bytes(batch.column("text"))
             found = []
-            for a, b in row_slices(offsets):
+            for a, b in row_slices(offsets, SLICE_BYTES):
                 _, _, label, row = stretches(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
                 found.append((label, (row + a).astype(np.uint16)))
             if found:
                 label, row = map(np.concatenate, zip(*found, strict=True))
-                part = (label % np.uint64(parts)).astype(np.int32)
-                first, lists = _lists(part, _short(label), row)
-                rows_here = batch.column("row").to_numpy().tobytes()
-                yield pa.RecordBatch.from_pydict({"part": part[first], "labels": lists[0], "places": lists[1], "rows": pa.array([rows_here] * len(first), pa.binary())})
+                lists = list(_lists((label % np.uint64(parts)).astype(np.int64), (label, 6), (row, 2)))
+                rows_here = _pack(batch.column("row").to_numpy(), 8)
+                yield pa.RecordBatch.from_pylist([{"part": p, "labels": x, "places": y, "rows": rows_here} for p, x, y in lists], DEALT_LABELS)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [(_long(x.as_py()), _numbers(r, np.int64)[_numbers(p, np.uint16)]) for b in batches for x, p, r in zip(b.column("labels"), b.column("places"), b.column("rows"), strict=True)]
+        found = [
+            (_unpack(x, 6, np.uint64), _unpack(r, 8, np.int64)[_unpack(p, 2, np.uint16)])
+            for b in batches
+            for x, p, r in zip(b.column("labels"), b.column("places"), b.column("rows"), strict=True)
+        ]
         if found:
             label, row = map(np.concatenate, zip(*found, strict=True))
             del found
-            order = np.argsort(label, kind="stable")
+            order = np.argsort(label)
             label, row = label[order], row[order]
             heads = np.flatnonzero(np.append(True, label[1:] != label[:-1]))
             shared = np.repeat(np.minimum.reduceat(row, heads) != np.maximum.reduceat(row, heads), np.diff(np.append(heads, len(label))))
             label, row = label[shared], row[shared]
-            block = row % blocks
-            first, lists = _lists(block, row, label)
-            yield pa.RecordBatch.from_pydict({"block": block[first], "rows": lists[0], "labels": lists[1]})
+            lists = _lists(row % blocks, (_mark(label, row), 6))
+            yield pa.RecordBatch.from_pylist([{"block": b, "marks": x} for b, x in lists], SHARED_LABELS)
 
     dealt = rows.select("row", "text").mapInArrow(deal, "part int, labels binary, places binary, rows binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(meet, "block long, rows binary, labels binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(meet, "block long, marks binary")
 
 
-def _packed(table: pa.Table, column: str, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), dtype)
+def _document_places(docs: pa.Table) -> np.ndarray:
+    """The number of each row's document in its block; repeated rows share one."""
+    pairs = np.stack([docs.column(c).fill_null(0).to_numpy() for c in ("row", "id")], 1)
+    return np.unique(pairs, axis=0, return_inverse=True)[1].ravel().astype(np.int32)
 
 
 def _verdicts(rows: DataFrame, labels: DataFrame, parts: int, blocks: int) -> DataFrame:
-    """Repeated strings, packed for each block of documents: block, rows, ids, starts of stretches and
-    bits of those of their strings that are repeated."""
+    """Repeated strings, packed for each block of documents: block, places of documents, starts of
+    stretches and bits of those of their strings that are repeated."""
 
     def deal(docs: pa.Table, shared: pa.Table) -> pa.Table:
         out = []
-        docs, known = docs.combine_chunks(), np.unique(_packed(shared, "rows", np.int64))
-        # A label and the low bits of its document's place: chance matches only cost time.
-        wanted = _packed(shared, "labels", np.uint64) | np.searchsorted(known, _packed(shared, "rows", np.int64)).astype(np.uint64) << np.uint64(48)
-        for batch in docs.to_batches() if len(known) else ():
-            data, offsets = text_bytes(batch.column("text"))
-            all_ids, all_rows = (batch.column(c).fill_null(0).to_numpy() for c in ("id", "row"))
-            for a, b in row_slices(offsets):
-                part = data[offsets[a] : offsets[b]]
-                begin, count, label, row = stretches(part, offsets[a : b + 1] - offsets[a])
-                keep = np.isin(label | np.searchsorted(known, all_rows[row + a]).astype(np.uint64) << np.uint64(48), wanted)
-                begin, count, label, row = begin[keep], count[keep], label[keep], row[keep]
-                to = (label % np.uint64(parts)).astype(np.int32)
-                order = np.argsort(to, kind="stable")
-                begin, count, row, to = begin[order], count[order], row[order] + a, to[order]
-                size = count + LENGTH - 1
-                text = part[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
-                limits, byte = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to)), np.append(0, np.cumsum(size))
-                columns = size.astype(np.int16), all_ids[row], all_rows[row], (begin - (offsets[row] - offsets[a])).astype(np.int32)
-                out += [(to[i], text[byte[i] : byte[j]].tobytes(), *(x[i:j].tobytes() for x in columns)) for i, j in zip(limits[:-1], limits[1:], strict=True)]
-        names, kinds = ("part", "text", "sizes", "ids", "rows", "starts"), [pa.int32()] + [pa.binary()] * 5
-        return pa.table([pa.array([x[k] for x in out], kind) for k, kind in enumerate(kinds)], names=list(names))
+        marks = [_unpack(x, 6, np.uint64) for x in shared.column("marks")]
+        if marks and len(docs):
+            wanted, places, at = np.concatenate(marks), _document_places(docs), 0
+            block = docs.column("block")[0].as_py()
+            for batch in docs.combine_chunks().to_batches():
+                data, offsets = text_bytes(batch.column("text"))
+                all_ids, all_rows = (batch.column(c).fill_null(0).to_numpy() for c in ("id", "row"))
+                for a, b in row_slices(offsets, SLICE_BYTES):
+                    part = data[offsets[a] : offsets[b]]
+                    begin, count, label, row = stretches(part, offsets[a : b + 1] - offsets[a])
+                    row += a
+                    keep = np.isin(_mark(label, all_rows[row]), wanted)
+                    begin, count, label, row = begin[keep], count[keep], label[keep], row[keep]
+                    to = (label % np.uint64(parts)).astype(np.int64)
+                    group = (label // np.uint64(parts) % np.uint64(GROUPS)).astype(np.uint8)
+                    size = count + LENGTH - 1
+                    columns = (size, 1), (group, 1), (all_ids[row], 8), (places[at + row], 4), ((begin - (offsets[row] - offsets[a])), 4)
+                    order = np.argsort(to, kind="stable")
+                    size, begin = size[order], begin[order]
+                    text = part[np.arange(size.sum()) + np.repeat(begin - (np.cumsum(size) - size), size)]
+                    byte = np.append(0, np.cumsum(size))
+                    done = 0
+                    for p, sizes, *others in _lists(to, *columns):
+                        i, done = done, done + len(sizes)
+                        out.append((p, block, text[byte[i] : byte[done]].tobytes(), sizes, *others))
+                at += len(batch)
+        return pa.table([pa.array([x[k] for x in out], f.type) for k, f in enumerate(DEALT_PIECES)], DEALT_PIECES)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers: dict[bytes, int] = {}
-        piece, columns = [], []
+        numbers: list[dict[bytes, int]] = [{} for _ in range(GROUPS)]
+        found = []
         for batch in batches:
             for r in range(len(batch)):
-                text = batch.column("text")[r].as_py()
-                at = np.append(0, np.cumsum(_numbers(batch.column("sizes")[r], np.int16), dtype=np.int64)).tolist()
-                piece += [numbers.setdefault(text[i:j], len(numbers)) for i, j in zip(at[:-1], at[1:], strict=True)]
-                columns.append(tuple(_numbers(batch.column(c)[r], t) for c, t in (("ids", np.int64), ("rows", np.int64), ("starts", np.int32))))
-        if not piece:
-            return
-        of = np.array(piece)
-        ids, rows, starts = map(np.concatenate, zip(*columns, strict=True))
-        pieces = list(numbers)
-        owner = np.full(len(pieces), np.iinfo(np.int64).max)
-        np.minimum.at(owner, of, ids)
-        every = np.array([(1 << (len(p) - LENGTH + 1)) - 1 for p in pieces], np.uint64)
-        # All strings of a piece stand in its first document; that one may have some from still earlier ones.
-        bits = np.where(ids > owner[of], every[of], first_documents(pieces, owner)[of])
-        hit = np.flatnonzero(bits)
-        block = rows[hit] % blocks
-        first, lists = _lists(block, rows[hit], ids[hit], starts[hit], bits[hit])
-        yield pa.RecordBatch.from_pydict({"block": block[first]} | dict(zip(("rows", "ids", "starts", "bits"), lists, strict=True)))
-
-    schema = "part int, text binary, sizes binary, ids binary, rows binary, starts binary"
+                text, block = batch.column("text")[r].as_py(), batch.column("block")[r].as_py()
+                sizes, group, ids, places, starts = (
+                    _unpack(batch.column(c)[r], width, kind)
+                    for c, width, kind in (("sizes", 1, np.int64), ("groups", 1, np.uint8), ("ids", 8, np.int64), ("places", 4, np.int32), ("starts", 4, np.int32))
+                )
+                at = np.append(0, np.cumsum(sizes)).tolist()
+                piece = np.array([numbers[g].setdefault(text[i:j], len(numbers[g])) for g, i, j in zip(group.tolist(), at[:-1], at[1:], strict=True)])
+                found.append((group, piece, ids, np.full(len(ids), block), places, starts))
+        hits = []
+        if found:
+            group, *columns = map(np.concatenate, zip(*found, strict=True))
+            del found
+            for g in np.unique(group):
+                of, ids, block, places, starts = (x[group == g] for x in columns)
+                pieces = list(numbers[g])
+                owner = np.full(len(pieces), np.iinfo(np.int64).max)
+                np.minimum.at(owner, of, ids)
+                every = np.array([(1 << (len(p) - LENGTH + 1)) - 1 for p in pieces], np.uint64)
+                # All strings of a piece stand in its first document; that one may have some from still earlier ones.
+                bits = np.where(ids > owner[of], every[of], first_documents(pieces, owner)[of])
+                hit = np.flatnonzero(bits)
+                hits.append((block[hit], places[hit], starts[hit], bits[hit]))
+        if hits:
+            block, places, starts, bits = map(np.concatenate, zip(*hits, strict=True))
+            lists = _lists(block, (places, 4), (starts, 4), (bits, 8))
+            yield pa.RecordBatch.from_pylist([dict(zip(VERDICTS.names, x, strict=True)) for x in lists], VERDICTS)
+
+    schema = "part int, block long, text binary, sizes binary, groups binary, ids binary, places binary, starts binary"
     dealt = rows.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(deal, schema)
-    return dealt.repartitionById(parts, "part").mapInArrow(judge, "block long, rows binary, ids binary, starts binary, bits binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(judge, "block long, places binary, starts binary, bits binary")
 
 
 def covered(size: int, starts: np.ndarray, bits: np.ndarray) -> np.ndarray:
     """Limits of the runs of bytes that repeated strings cover, as rows of start and end."""
+    stretch, place = np.nonzero(np.unpackbits(bits.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
     begins = np.zeros(size + 1, np.int64)
-    for k in range(MOST_STARTS):
-        begins[starts[bits >> np.uint64(k) & np.uint64(1) == 1] + k] = 1
+    begins[starts[stretch] + place] = 1
     total = np.cumsum(begins)
     total[LENGTH:] -= total[:-LENGTH].copy()
     inside = np.concatenate(([False], total[:size] > 0, [False]))
@@ -310,27 +330,27 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A NULL text is empty.
     """
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = 4 * tasks
+    blocks = 2 * tasks
     rest = F.struct(*(c for c in docs.columns if c != text_col)).alias("rest")
     text = F.coalesce(text_col, F.lit("")).cast("binary").alias("text")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), row_number(id_col, text_col).alias("row"), text, rest)
     rows = rows.withColumn("block", F.pmod("row", F.lit(blocks)))
     labels = _shared_labels(rows.where(F.col("id").isNotNull()), tasks, blocks)
     # Both steps deal the texts by block in the same way, so Spark moves them once.
-    found = _verdicts(rows, labels, 8 * tasks, blocks)
+    found = _verdicts(rows, labels, 2 * tasks, blocks)
 
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
-        rows, ids, starts, bits = (_packed(found, c, t) for c, t in (("rows", np.int64), ("ids", np.int64), ("starts", np.int32), ("bits", np.uint64)))
-        order = np.argsort(rows, kind="stable")
-        rows, ids, starts, bits = rows[order], ids[order], starts[order], bits[order]
+        kinds = ("places", 4, np.int32), ("starts", 4, np.int32), ("bits", 8, np.uint64)
+        places, starts, bits = (np.concatenate([np.zeros(0, kind), *(_unpack(x, width, kind) for x in found.column(c))]) for c, width, kind in kinds)
+        order = np.argsort(places, kind="stable")
+        places, starts, bits = places[order], starts[order], bits[order]
         spans, kept = [], []
-        own_rows = docs.column("row").to_numpy()
-        limits = np.searchsorted(rows, own_rows), np.searchsorted(rows, own_rows, "right")
-        for i, text, a, b in zip(docs.column("id").to_pylist(), docs.column("text").to_pylist(), *limits, strict=True):
+        own = _document_places(docs)
+        limits = np.searchsorted(places, own), np.searchsorted(places, own, "right")
+        for text, a, b in zip(docs.column("text").to_pylist(), *limits, strict=True):
             runs = []
-            if a < b and i is not None:
-                own = ids[a:b] == i
-                runs = covered(len(text), starts[a:b][own], bits[a:b][own]).tolist()
+            if a < b:
+                runs = covered(len(text), starts[a:b], bits[a:b]).tolist()
                 ends = [0, *(x for run in runs for x in run), len(text)]
                 text = b"".join(text[x:y] for x, y in zip(ends[::2], ends[1::2], strict=True))
             spans.append([{"start": a, "end": b} for a, b in runs])
