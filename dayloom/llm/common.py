@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,6 +12,23 @@ from pyspark.sql import DataFrame
 ROWS = 1000
 
 
+def release_memory() -> None:
+    """Give back to the system what this process has freed; Spark keeps Python processes for later tasks."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def releasing(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same task, which gives back its memory when it ends."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], dict | None]], schema: str) -> DataFrame:
     """Apply a function to every Arrow batch inside Spark's tasks.
 
@@ -26,7 +44,7 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], di
                 if (columns := step(batch.slice(at, ROWS))) is not None:
                     yield pa.RecordBatch.from_pydict(columns)
 
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(releasing(run), schema)
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dayloom.llm.common import releasing
 from dayloom.llm.tokens import WordCache, ids_of
 
 MOST_OPEN = 4096  # partly filled windows that a task holds before it joins them
@@ -149,4 +150,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, size:
         yield emit(packer.finish())
 
     schema = "id long, start long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
+    return rows.mapInArrow(releasing(pack), schema).withColumnRenamed("id", id_col)

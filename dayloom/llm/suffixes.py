@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from dayloom.llm.common import rolling_hash, row_slices, text_bytes
+from dayloom.llm.common import release_memory, releasing, rolling_hash, row_slices, text_bytes
 
 LENGTH = 50  # bytes of a string that counts as repeated
 INNER = 16  # bytes of the short strings inside it
@@ -218,8 +218,8 @@ def _shared_labels(rows: DataFrame, parts: int, blocks: int) -> DataFrame:
             lists = _lists(row % blocks, (_mark(label, row), 6))
             yield pa.RecordBatch.from_pylist([{"block": b, "marks": x} for b, x in lists], SHARED_LABELS)
 
-    dealt = rows.select("row", "text").mapInArrow(deal, "part int, labels binary, places binary, rows binary")
-    return dealt.repartitionById(parts, "part").mapInArrow(meet, "block long, marks binary")
+    dealt = rows.select("row", "text").mapInArrow(releasing(deal), "part int, labels binary, places binary, rows binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(releasing(meet), "block long, marks binary")
 
 
 def _document_places(docs: pa.Table) -> np.ndarray:
@@ -233,6 +233,7 @@ def _verdicts(rows: DataFrame, labels: DataFrame, parts: int, blocks: int) -> Da
     stretches and bits of those of their strings that are repeated."""
 
     def deal(docs: pa.Table, shared: pa.Table) -> pa.Table:
+        release_memory()
         out = []
         marks = [_unpack(x, 6, np.uint64) for x in shared.column("marks")]
         if marks and len(docs):
@@ -296,7 +297,7 @@ def _verdicts(rows: DataFrame, labels: DataFrame, parts: int, blocks: int) -> Da
 
     schema = "part int, block long, text binary, sizes binary, groups binary, ids binary, places binary, starts binary"
     dealt = rows.groupBy("block").cogroup(labels.groupBy("block")).applyInArrow(deal, schema)
-    return dealt.repartitionById(parts, "part").mapInArrow(judge, "block long, places binary, starts binary, bits binary")
+    return dealt.repartitionById(parts, "part").mapInArrow(releasing(judge), "block long, places binary, starts binary, bits binary")
 
 
 def covered(size: int, starts: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -340,6 +341,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     found = _verdicts(rows, labels, 2 * tasks, blocks)
 
     def cut(docs: pa.Table, found: pa.Table) -> pa.Table:
+        release_memory()
         kinds = ("places", 4, np.int32), ("starts", 4, np.int32), ("bits", 8, np.uint64)
         places, starts, bits = (np.concatenate([np.zeros(0, kind), *(_unpack(x, width, kind) for x in found.column(c))]) for c, width, kind in kinds)
         order = np.argsort(places, kind="stable")
