@@ -24,7 +24,7 @@ LENGTH = 50  # bytes of a string that counts as repeated
 INNER = 16  # bytes of the short strings inside it
 MOST_STARTS = 62  # strings that begin in one stretch; their verdicts fit in the bits of an integer
 SHARD_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20  # text that is hashed at once
+SLICE_BYTES = 1 << 20  # text that is hashed at once
 GROUPS = 32  # groups of labels that a task judges one after another; small ones sort faster
 
 DEALT_LABELS = pa.schema({"part": pa.int32()} | dict.fromkeys(("labels", "places", "rows"), pa.binary()))
