@@ -183,12 +183,18 @@ def text_key(column: str) -> Column:
     return F.unhex(F.md5(F.coalesce(column, F.lit(""))))
 
 
+def id_order(column: str) -> Column:
+    """Sorts rows by id, those without one last."""
+    return F.struct(F.col(column).isNull().alias("missing"), F.col(column).alias("id"))
+
+
 def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The class of every different text: key, label (smallest id in the class, and its key) and copies.
 
     Texts of one class are equal, or linked by an aligned similarity of SIMILARITY or more. All
     texts that are NULL or empty count as equal. A text that is linked to no other has its own
-    key in its label. Repeated ids do not join different texts.
+    key in its label. Repeated ids do not join different texts. The id in a label is NULL only
+    if no row of the class has one.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
 
@@ -209,7 +215,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = _candidates(nodes).checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = rows.groupBy("key").agg(F.first("text").alias("text")).join(needed, "key", "left_semi").checkpoint()
-    labels = nodes.select("key", F.struct("id", "key").alias("label"), "copies")
+    labels = nodes.select("key", F.struct(F.col("id").isNull().alias("missing"), "id", "key").alias("label"), "copies")
     joined = connect(labels, _similar(pairs, texts).checkpoint())
     return labels.withColumnRenamed("label", "own").join(joined, "key", "left").select("key", F.coalesce("label", "own").alias("label"), "copies")
 
@@ -221,7 +227,7 @@ def classify(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 
 def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each class with all its columns: a row of the smallest id in the class."""
+    """One row of each class with all its columns: a row of the smallest id in the class, or any if none has an id."""
     kept = near_copy_classes(docs, id_col, text_col).where("label.key = key").select("key")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_key(text_col).alias("key"))
-    return rows.groupBy("key").agg(F.min_by("row", "id").alias("row")).join(kept, "key", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), id_order(id_col).alias("order"), text_key(text_col).alias("key"))
+    return rows.groupBy("key").agg(F.min_by("row", "order").alias("row")).join(kept, "key", "left_semi").select("row.*")

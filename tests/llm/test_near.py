@@ -54,10 +54,10 @@ def test_classes_equal_components_of_all_similar_pairs(documents):
 
 def test_repeated_and_missing_ids_and_no_rows(documents):
     a, b = corpus(3)[0], corpus(4)[0]
-    rows = [(1, a), (1, b), (None, a + " end"), (2, b + " end"), (1, a)]
+    rows = [(1, a), (1, b), (None, a + " end"), (2, b + " end"), (1, a), (None, "alone")]
     got = near.classify(documents(rows)).collect()
-    assert len(got) == 5
-    assert near.keep_one(documents(rows)).count() == 2
+    assert sorted(map(repr, got)) == sorted(f"Row(doc_id={i}, class_id={c})" for i, c in [(1, 1), (1, 1), (1, 1), (2, 1), (None, 1), (None, None)])
+    assert {(r.doc_id, r.text) for r in near.keep_one(documents(rows)).collect()} == {(1, a), (1, b), (None, "alone")}
     assert near.classify(documents([])).count() == near.keep_one(documents([])).count() == 0
 
 
