@@ -2,8 +2,10 @@
 
 A text's five-word windows are labelled by their occurrence. For each of several hash
 functions the two smallest windows are kept in the order in which they stand in the text;
-texts that agree on one such pair are compared word by word. Texts that are linked, directly
-or through others, form a class.
+texts that agree on one such pair share a bucket. Each is compared word by word with two texts
+of its bucket; where that leaves several classes, their texts are compared with each other if
+their rarest windows allow enough in common. Texts that are linked, directly or through others,
+form a class.
 """
 
 from __future__ import annotations
@@ -133,15 +135,74 @@ def aligned_similarity(a: list, b: list, least: float = SIMILARITY) -> float:
     return 0.0
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs of different texts to compare: every text of a bucket with its smallest and largest."""
-    filled = nodes.select("key", F.explode("sketch").alias("value"))
-    # Stored, so that Spark can split a bucket that very many texts share.
-    ends = filled.groupBy("value").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").checkpoint()
-    pairs = filled.join(ends, "value").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
+def _filled(nodes: DataFrame) -> DataFrame:
+    return nodes.select("key", F.explode("sketch").alias("value"))
+
+
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """Buckets of different texts: value, smallest and largest key, and number of texts."""
+    return _filled(nodes).groupBy("value").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("texts")).where("low < high")
+
+
+def _candidates(nodes: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs of different texts to compare first: every text of a bucket with its smallest and largest."""
+    pairs = _filled(nodes).join(buckets, "value").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
     return pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
 
 
+def _apart(nodes: DataFrame, buckets: DataFrame, classes: DataFrame) -> DataFrame:
+    """Texts of buckets that hold several classes and uncompared pairs: key, class.
+
+    The first comparisons cover all pairs of up to three texts.
+    """
+    large = _filled(nodes).join(buckets.where("texts > 3").select("value"), "value")
+    members = large.join(classes, "key", "left").select("value", "key", F.coalesce("class", "key").alias("class")).checkpoint()
+    split = members.groupBy("value").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    return members.join(split, "value", "left_semi").select("key", "class").distinct()
+
+
+def _across(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of texts of different classes whose windows may reach SIMILARITY.
+
+    All texts order their windows alike, rare ones first. If texts of n and m windows have c in
+    common, one of these is among the first n - c + 1 of the one and the first m - c + 1 of the
+    other. So texts that share only a long passage don't meet, and no similar pair is missed.
+    """
+
+    def start():
+        def step(batch: pa.RecordBatch) -> dict:
+            data, offsets = text_bytes(batch.column("text"))
+            sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+            for a, b in row_slices(offsets, SLICE_BYTES):
+                windows, first = window_hashes(*word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
+                sizes.append(np.diff(first))
+                values.append(windows.view(np.int64))
+            ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+            return {"key": batch.column("key"), "class": batch.column("class"), "windows": pa.ListArray.from_arrays(ends, np.concatenate(values))}
+
+        return step
+
+    # Stored, since the windows are read twice.
+    windows = map_batches(texts.join(apart, "key").select("key", "class", "text"), start, "key binary, class binary, windows array<long>").checkpoint()
+    each = windows.select("key", F.explode("windows").alias("window"))
+    shared = each.groupBy("window").agg(F.count("*").alias("texts")).where("texts > 1")
+    common = each.join(shared, "window").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("texts", "window"))).alias("common"))
+    sized = common.join(windows.select("key", "class", F.size("windows").alias("n")), "key")
+    placed = sized.select("key", "class", "n", (F.col("n") - F.size("common")).alias("single"), F.posexplode("common").alias("at", "found"))
+    placed = placed.select("key", "class", "n", (F.col("single") + F.col("at")).alias("place"), F.col("found.window").alias("window"))
+    slack = 1e-6  # for rounding
+    placed = placed.where(F.col("place") + SIMILARITY * F.col("n") <= F.col("n") + slack).checkpoint()
+    # Classes are paired first, so that the many texts of one class don't meet each other.
+    held = placed.select("window", "class").distinct()
+    pairs = held.withColumnRenamed("class", "a_class").join(held.withColumnRenamed("class", "b_class"), "window").where("a_class < b_class")
+    for c in "ab":
+        side = placed.select("window", *(F.col(x).alias(f"{c}_{x}") for x in ("class", "key", "n", "place")))
+        pairs = pairs.join(side, ["window", f"{c}_class"])
+    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("a_n") + F.col("b_n")) - slack
+    pairs = pairs.where((F.col("a_place") + needed <= F.col("a_n")) & (F.col("b_place") + needed <= F.col("b_n")))
+    return pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those pairs whose texts align well enough."""
     sides = [texts.select(F.col("key").alias(c), F.col("text").alias(f"{c}_text")) for c in "ab"]
@@ -212,11 +273,19 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     sketched = map_batches(rows, start, "id long, key binary, sketch array<long>")
     nodes = sketched.groupBy("key").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch"), F.count("*").alias("copies")).checkpoint()
-    pairs = _candidates(nodes).checkpoint()
+    # Stored, so that Spark can split a bucket that very many texts share.
+    buckets = _buckets(nodes).checkpoint()
+    pairs = _candidates(nodes, buckets).checkpoint()
     needed = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     texts = rows.groupBy("key").agg(F.first("text").alias("text")).join(needed, "key", "left_semi").checkpoint()
     labels = nodes.select("key", F.struct(F.col("id").isNull().alias("missing"), "id", "key").alias("label"), "copies")
-    joined = connect(labels, _similar(pairs, texts).checkpoint())
+    links = _similar(pairs, texts).checkpoint()
+    joined = connect(labels, links)
+    apart = _apart(nodes, buckets, joined.select("key", F.col("label.key").alias("class"))).checkpoint()
+    if not apart.isEmpty():
+        more = _similar(_across(apart, texts).checkpoint(), texts).checkpoint()
+        if not more.isEmpty():
+            joined = connect(labels, links.union(more))
     return labels.withColumnRenamed("label", "own").join(joined, "key", "left").select("key", F.coalesce("label", "own").alias("label"), "copies")
 
 

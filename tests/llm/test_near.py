@@ -52,6 +52,23 @@ def test_classes_equal_components_of_all_similar_pairs(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({root(i) for i in range(len(texts))})
 
 
+def test_copies_among_texts_that_share_a_long_passage(documents):
+    """Made-up texts: pairs of copies, all around one passage."""
+    rng = np.random.default_rng(5)
+    passage = " ".join(f"p{i}" for i in range(400))
+    texts = []
+    for pair in range(300):
+        own = [f"t{pair}_{i}" for i in range(60)]
+        texts.append(f"{passage} {' '.join(own)}")
+        for i in rng.choice(12, 5, replace=False):
+            own[5 * i] = "edited"
+        texts.append(f"{passage} {' '.join(own)}")
+    same = [sum((shingles(texts[0]) & shingles(t)).values()) for t in texts[1:3]]
+    assert [s / (2 * 456 - s) >= 0.8 for s in same] == [True, False]
+    got = {r.doc_id: r.class_id for r in near.classify(documents(list(enumerate(texts)))).collect()}
+    assert got == {i: i // 2 * 2 for i in range(len(texts))}
+
+
 def test_repeated_and_missing_ids_and_no_rows(documents):
     a, b = corpus(3)[0], corpus(4)[0]
     rows = [(1, a), (1, b), (None, a + " end"), (2, b + " end"), (1, a), (None, "alone")]
