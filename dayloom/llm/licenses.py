@@ -3,13 +3,17 @@
 A multinomial logistic regression over word n-grams gives every paragraph a licence family
 or `unknown`. It is trained on notices drawn from the templates below, cut, mixed with other
 words and reworded, against ordinary paragraphs. A prediction counts if its calibrated
-probability is high enough and the paragraph holds most of a template of that family.
+probability is high enough and the paragraph holds most of a template of that family. Notices
+may be wrapped: if no single line holds most of a template, neighbouring lines may.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect, bisect_left, insort
 from dataclasses import dataclass
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +63,7 @@ class LicenseModel:
     bias: np.ndarray
     least: float
     telling: frozenset[str]  # words without which every paragraph is unknown
-    templates: dict[str, list[set[str]]]
+    templates: dict[str, list[dict[tuple[str, str], list[int]]]]  # word pairs of each, with their places
 
     def predict(self, words: list[str]) -> tuple[str, float]:
         """The likeliest family and its probability."""
@@ -71,7 +75,95 @@ class LicenseModel:
     def confirmed(self, family: str, words: list[str]) -> float:
         """The largest share of a template's word pairs that the paragraph has."""
         pairs = set(zip(words, words[1:], strict=False))
-        return max(len(t & pairs) / len(t) for t in self.templates[family])
+        return max(len(t.keys() & pairs) / len(t) for t in self.templates[family])
+
+
+def pair_places(words: list[str]) -> dict[tuple[str, str], list[int]]:
+    """The word pairs of a template, each with all its places."""
+    out: dict[tuple[str, str], list[int]] = {}
+    for i, pair in enumerate(zip(words, words[1:], strict=False)):
+        out.setdefault(pair, []).append(i)
+    return out
+
+
+def template_runs(template: dict[tuple[str, str], list[int]], pairs: list[tuple[str, str]], line: list[int]) -> list[tuple[int, int]]:
+    """Runs of word pairs that hold HELD of a template, those on the fewest lines first.
+
+    line: the line of every word. A run has its first and last pair. One on several lines takes
+    in what follows or precedes in the template, too.
+    """
+    latest: dict[tuple[str, str], int] = {}  # last place of each pair, in order of place
+    need = next(n for n in range(1, len(template) + 1) if n / len(template) >= HELD)
+    places = [k for k, pair in enumerate(pairs) if pair in template]
+    out = []
+    for i, k in enumerate(places):
+        latest.pop(pairs[k], None)
+        latest[pairs[k]] = k
+        if len(latest) < need:
+            continue
+        a, b = list(latest.values())[-need], k
+        if line[a] < line[b + 1]:
+            at = template[pairs[b]][0]
+            for after in places[i + 1 : i + 1 + len(template)]:
+                later = [p for p in template[pairs[after]] if p > at]
+                if not later or line[after] > line[b + 1] + 1:
+                    break
+                at, b = later[0], after
+            at, j = template[pairs[a]][-1], bisect_left(places, a)
+            for before in reversed(places[max(0, j - len(template)) : j]):
+                earlier = [p for p in template[pairs[before]] if p < at]
+                if not earlier or line[before + 1] < line[a] - 1:
+                    break
+                at, a = earlier[-1], before
+        out.append((a, b))
+    return sorted(set(out), key=lambda run: (line[run[1] + 1] - line[run[0]], run[1] - run[0], run))
+
+
+def overlaps(runs: list[tuple[int, int]], run: tuple[int, int]) -> bool:
+    """Whether a run shares a place with one of several disjoint runs in order."""
+    i = bisect(runs, run[1], key=lambda r: r[0])
+    return i > 0 and runs[i - 1][1] >= run[0]
+
+
+def paragraph_notices(lines: list[list[str]], model: LicenseModel) -> list[tuple[int, int, str, float, float]]:
+    """Notices in the words of a paragraph's lines: first and last line, family, score and template share.
+
+    Of notices that overlap, the one that holds most of its template's words counts.
+    """
+    words = [w for ws in lines for w in ws]
+    if model.telling.isdisjoint(words):
+        return []
+    pairs = list(zip(words, words[1:], strict=False))
+    held, line = set(pairs), [i for i, ws in enumerate(lines) for _ in ws]
+    begins = [0, *accumulate(map(len, lines))]
+
+    @cache
+    def judged(start: int, end: int) -> tuple[str, float, float]:
+        own = words[start:end]
+        family, score = model.predict(own)
+        return family, score, 0.0 if family == UNKNOWN else model.confirmed(family, own)
+
+    found = []
+    for family, templates in model.templates.items():
+        for template in templates:
+            if len(template.keys() & held) / len(template) < HELD:
+                continue
+            taken: list[tuple[int, int]] = []
+            for a, b in template_runs(template, pairs, line):
+                if overlaps(taken, (a, b)):
+                    continue
+                first, last = line[a], line[b + 1]
+                likeliest, score, share = judged(begins[first], begins[last + 1]) if first == last else judged(a, b + 2)
+                if likeliest == family and score >= model.least:
+                    insort(taken, (a, b))
+                    found.append((len(template.keys() & set(pairs[a : b + 1])), (a, b), (first, last, family, score, share)))
+    kept: list[tuple[int, int]] = []
+    notices = set()
+    for _, run, notice in sorted(found, key=lambda n: (-n[0], n[1:])):
+        if not overlaps(kept, run):
+            insort(kept, run)
+            notices.add(notice)
+    return sorted(notices)
 
 
 def examples(ordinary: list[str], n: int, rng: np.random.Generator) -> tuple[list[list[str]], list[int]]:
@@ -124,7 +216,7 @@ def train(ordinary: list[str], n: int = 6000, epochs: int = 6, seed: int = 0) ->
     weights = {g: w[i] for g, i in index.items() if w[i].any()}
     # A family can win only through an n-gram that speaks for it more than for unknown.
     telling = frozenset(g.split(" ")[-1] for g, i in index.items() if margin[i] > 0)
-    templates = {f: [set(zip(x, x[1:], strict=False)) for x in map(words_of, ts)] for f, ts in TEMPLATES.items()}
+    templates = {f: [pair_places(words_of(t)) for t in ts] for f, ts in TEMPLATES.items()}
     model = LicenseModel(families, weights, b, 0.0, telling, templates)
     wrong = [p for i in np.flatnonzero(~learned) if labels[i] == len(TEMPLATES) for f, p in [model.predict(rows[i])] if f != UNKNOWN]
     model.least = max([0.5, *wrong])
@@ -143,20 +235,22 @@ def ordinary_paragraphs(docs: DataFrame, rows: int = 400, text_col: str = "text"
 def scan(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in every whole text: id_col and notices, in order.
 
-    A notice has family, start and end (characters of its line), score and template_share.
+    A notice has family, start and end (characters of its lines), score and template_share.
     A NULL or empty text has none. Repeated rows stay; other columns of docs are left out.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def notices(text: str, m: LicenseModel) -> list[dict]:
-        out, start = [], 0
-        for line in text.split("\n"):
-            words = words_of(line)
-            if not m.telling.isdisjoint(words):
-                family, score = m.predict(words)
-                if family != UNKNOWN and score >= m.least and (share := m.confirmed(family, words)) >= HELD:
-                    out.append({"family": family, "start": start, "end": start + len(line), "score": score, "template_share": share})
+        out, start, lines, limits = [], 0, [], []
+        for line in [*text.split("\n"), ""]:
+            if words := words_of(line):
+                lines.append(words)
+                limits.append((start, start + len(line)))
+            elif lines:
+                for first, last, family, score, share in paragraph_notices(lines, m):
+                    out.append({"family": family, "start": limits[first][0], "end": limits[last][1], "score": score, "template_share": share})
+                lines, limits = [], []
             start += len(line) + 1
         return out
 

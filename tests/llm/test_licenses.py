@@ -1,5 +1,7 @@
 """Licence notices in made-up texts."""
 
+import textwrap
+
 import pytest
 
 from dayloom.llm import licenses
@@ -40,3 +42,23 @@ def test_scan(documents, model):
     first = next(r for r in got if r.doc_id == 1).notices[0]
     assert text[first.start : first.end] == "Released under the MIT License."
     assert licenses.scan(documents([]), model).count() == 0
+
+
+@pytest.mark.parametrize("width", [30, 60, 80])
+@pytest.mark.parametrize("mark", ["", " * "])
+def test_wrapped_notices(documents, model, width, mark):
+    notices = {f: licenses.TEMPLATES[f][-1] for f in ("mit", "bsd", "gpl", "lgpl", "apache-2.0")}
+    rows, spans = [], {}
+    for i, (family, notice) in enumerate(notices.items()):
+        wrapped = textwrap.fill(notice + ".", width, initial_indent=mark, subsequent_indent=mark)
+        before = "Copyright (c) me\nThe river ran past the old mill\n\n"
+        rows.append((i, f"{before}{wrapped}\n{mark}\nA new version of the story\n"))
+        spans[i] = [(family, len(before), len(before) + len(wrapped))]
+    got = licenses.scan(documents(rows), model).collect()
+    assert {r.doc_id: [(n.family, n.start, n.end) for n in r.notices] for r in got} == spans
+
+
+def test_neighbouring_notices_stay_apart(documents, model):
+    text = "Released under the MIT License. Licensed under the\nApache License, Version 2.0\nLicensed under CC BY-SA 4.0"
+    (row,) = licenses.scan(documents([(1, text)]), model).collect()
+    assert {n.family for n in row.notices} == {"mit", "apache-2.0", "cc-by-sa"}
