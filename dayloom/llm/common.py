@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 ROWS = 1000
 
@@ -95,3 +96,18 @@ def rolling_hash(data: np.ndarray, width: int, dtype: type = np.uint64) -> np.nd
         n = len(power) - span
         power = power[:n] + power[span:] * dtype(pow(factor, span, size))
         span *= 2
+
+
+def number_rows(df: DataFrame, *order: str | Column) -> DataFrame:
+    """The rows, stored, with their number n in the given order, from 0.
+
+    Equal rows are numbered in any order. Spark sorts by ranges, so a value that very many
+    rows share is spread over tasks. Only the size of each sorted range is broadcast.
+    """
+    placed = df.orderBy(*order, F.monotonically_increasing_id()).withColumn("n", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("n", 33)  # the high bits hold the range, the low ones the place in it
+    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("size"))
+    ahead = F.coalesce(F.sum("size").over(Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    before = sizes.select("part", ahead.alias("before"))
+    numbered = placed.join(F.broadcast(before), part == F.col("part"))
+    return numbered.select(*df.columns, (F.col("before") + F.col("n").bitwiseAND((1 << 33) - 1)).alias("n"))

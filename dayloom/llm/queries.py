@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayloom.llm import bpe, language, licenses, near, packing, quality, secrets, suffixes, vectors, warc
+from dayloom.llm import bpe, language, licenses, near, packing, quality, secrets, suffixes, vector_packing, vectors, warc
 from dayloom.session import new_work_dir
 
 
@@ -55,6 +55,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packed_pieces(_table(spark, folder, "documents"))
 
 
+def fewest_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents table packed into as few sequences as possible, without cutting documents that fit into one."""
+    pieces = vector_packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    length = (F.length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "piece", "start", length, F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
 def held_out() -> Column:
     """True for the fourth of all documents that language models are never trained on."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
