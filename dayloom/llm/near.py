@@ -3,14 +3,16 @@
 A text's five-word windows are labelled by their occurrence. For each of several hash
 functions the two smallest windows are kept in the order in which they stand in the text;
 texts that agree on one such pair share a bucket. Each is compared word by word with two texts
-of its bucket; where that leaves several classes, their texts are compared with each other if
-their rarest windows allow enough in common. Texts that are linked, directly or through others,
-form a class.
+of its bucket. Where that leaves several classes, as around a passage that many texts share,
+their texts are sketched again by their rarest windows, and compared with two texts of each new
+bucket. Texts that are linked, directly or through others, form a class. So the work grows with
+the number of texts, however many share a bucket.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
@@ -78,24 +80,36 @@ def order_sketches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     """SKETCHES values for each text that has words, and which texts those are."""
     windows, first = window_hashes(*word_hashes(data, offsets))
     full = np.flatnonzero(np.diff(first))
-    starts = first[:-1][full]
-    if not len(full):
-        return np.zeros((0, SKETCHES), np.int64), full
-    place = (np.arange(len(windows)) - np.repeat(starts, np.diff(first)[full])).astype(np.uint64)
+    return smallest_in_order(windows, np.append(first[:-1][full], len(windows)), range(SKETCHES)), full
+
+
+def smallest_in_order(windows: np.ndarray, first: np.ndarray, rounds: range, rarity: np.ndarray | None = None) -> np.ndarray:
+    """For each text and hash function a value of its two smallest windows, in text order.
+
+    Every text has windows: text i those from first[i] to first[i + 1]. With `rarity` (below 32)
+    windows of a lower one come before all others.
+    """
+    starts, n = first[:-1], np.diff(first)
+    out = np.empty((len(starts), len(rounds)), np.int64)
+    if not len(starts):
+        return out
+    place = (np.arange(len(windows)) - np.repeat(starts, n)).astype(np.uint64)
     low = np.uint64((1 << 26) - 1)  # a window's place takes the low bits of its rank
     most = np.uint64(2**64 - 1)
-    out = np.empty((len(full), SKETCHES), np.int64)
-    for k in range(SKETCHES):
+    for column, k in enumerate(rounds):
         seed = np.uint64(((2 * k + 1) * 0xA0761D6478BD642F) % 2**64)
-        rank = (_mix(windows * seed) & ~low) | (place & low)
+        rank = _mix(windows * seed)
+        if rarity is not None:
+            rank = (rank >> np.uint64(5)) | (rarity.astype(np.uint64) << np.uint64(59))
+        rank = (rank & ~low) | (place & low)
         one = np.minimum.reduceat(rank, starts)
         at_one = starts + (one & low).astype(np.int64)
         rank[at_one] = most
         two = np.minimum.reduceat(rank, starts)
         at_two = np.where(two == most, at_one, starts + (two & low).astype(np.int64))
         before, after = windows[np.minimum(at_one, at_two)], windows[np.maximum(at_one, at_two)]
-        out[:, k] = _mix(before * ODD + after + seed).view(np.int64)
-    return out, full
+        out[:, column] = _mix(before * ODD + after + seed).view(np.int64)
+    return out
 
 
 def aligned_similarity(a: list, b: list, least: float = SIMILARITY) -> float:
@@ -161,15 +175,15 @@ def _apart(nodes: DataFrame, buckets: DataFrame, classes: DataFrame) -> DataFram
     return members.join(split, "value", "left_semi").select("key", "class").distinct()
 
 
-def _across(apart: DataFrame, texts: DataFrame) -> DataFrame:
-    """All pairs of texts of different classes whose windows may reach SIMILARITY.
+def _rare_sketches(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """New sketches of texts that a common passage brought together: key, sketch.
 
-    All texts order their windows alike, rare ones first. If texts of n and m windows have c in
-    common, one of these is among the first n - c + 1 of the one and the first m - c + 1 of the
-    other. So texts that share only a long passage don't meet, and no similar pair is missed.
+    They rank windows by the number of these texts that hold them, rare ones first, and leave
+    out those that a single text holds. So copies agree on what only they share. Texts whose
+    lengths differ too much for copies get different values.
     """
 
-    def start():
+    def windows_of() -> Callable[[pa.RecordBatch], dict]:
         def step(batch: pa.RecordBatch) -> dict:
             data, offsets = text_bytes(batch.column("text"))
             sizes, values = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
@@ -178,29 +192,34 @@ def _across(apart: DataFrame, texts: DataFrame) -> DataFrame:
                 sizes.append(np.diff(first))
                 values.append(windows.view(np.int64))
             ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-            return {"key": batch.column("key"), "class": batch.column("class"), "windows": pa.ListArray.from_arrays(ends, np.concatenate(values))}
+            return {"key": batch.column("key"), "windows": pa.ListArray.from_arrays(ends, np.concatenate(values))}
 
         return step
 
     # Stored, since the windows are read twice.
-    windows = map_batches(texts.join(apart, "key").select("key", "class", "text"), start, "key binary, class binary, windows array<long>").checkpoint()
-    each = windows.select("key", F.explode("windows").alias("window"))
+    windows = map_batches(texts.join(apart, "key").select("key", "text"), windows_of, "key binary, windows array<long>").checkpoint()
+    each = windows.select("key", F.size("windows").alias("n"), F.posexplode("windows").alias("place", "window"))
     shared = each.groupBy("window").agg(F.count("*").alias("texts")).where("texts > 1")
-    common = each.join(shared, "window").groupBy("key").agg(F.array_sort(F.collect_list(F.struct("texts", "window"))).alias("common"))
-    sized = common.join(windows.select("key", "class", F.size("windows").alias("n")), "key")
-    placed = sized.select("key", "class", "n", (F.col("n") - F.size("common")).alias("single"), F.posexplode("common").alias("at", "found"))
-    placed = placed.select("key", "class", "n", (F.col("single") + F.col("at")).alias("place"), F.col("found.window").alias("window"))
-    slack = 1e-6  # for rounding
-    placed = placed.where(F.col("place") + SIMILARITY * F.col("n") <= F.col("n") + slack).checkpoint()
-    # Classes are paired first, so that the many texts of one class don't meet each other.
-    held = placed.select("window", "class").distinct()
-    pairs = held.withColumnRenamed("class", "a_class").join(held.withColumnRenamed("class", "b_class"), "window").where("a_class < b_class")
-    for c in "ab":
-        side = placed.select("window", *(F.col(x).alias(f"{c}_{x}") for x in ("class", "key", "n", "place")))
-        pairs = pairs.join(side, ["window", f"{c}_class"])
-    needed = SIMILARITY / (1 + SIMILARITY) * (F.col("a_n") + F.col("b_n")) - slack
-    pairs = pairs.where((F.col("a_place") + needed <= F.col("a_n")) & (F.col("b_place") + needed <= F.col("b_n")))
-    return pairs.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")).distinct()
+    rarity = F.least(F.floor(F.log2("texts")), F.lit(31)).cast("long")
+    held = each.join(shared, "window").groupBy("key", "n").agg(F.array_sort(F.collect_list(F.struct("place", "window", rarity.alias("rarity")))).alias("held"))
+    held = held.select("key", "n", "held.window", "held.rarity")
+
+    def sketch() -> Callable[[pa.RecordBatch], dict]:
+        def step(batch: pa.RecordBatch) -> dict:
+            lists = batch.column("window")
+            values, rarity = (batch.column(c).flatten().to_numpy() for c in ("window", "rarity"))
+            first = np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+            found = smallest_in_order(values.view(np.uint64), first, range(SKETCHES, 3 * SKETCHES), rarity)
+            # Two lengths whose ratio is at least SIMILARITY lie in one class of every other sketch, or more.
+            length = np.log(batch.column("n").to_numpy()) / -np.log(SIMILARITY)
+            classes = (length[:, None] + np.arange(2 * SKETCHES) % 2) // 2
+            found = _mix(found.view(np.uint64) + classes.astype(np.uint64) * ODD).view(np.int64)
+            ends = np.arange(len(batch) + 1, dtype=np.int32) * 2 * SKETCHES
+            return {"key": batch.column("key"), "sketch": pa.ListArray.from_arrays(ends, found.ravel())}
+
+        return step
+
+    return map_batches(held, sketch, "key binary, sketch array<long>").checkpoint()
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -283,7 +302,10 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     joined = connect(labels, links)
     apart = _apart(nodes, buckets, joined.select("key", F.col("label.key").alias("class"))).checkpoint()
     if not apart.isEmpty():
-        more = _similar(_across(apart, texts).checkpoint(), texts).checkpoint()
+        rare = _rare_sketches(apart.select("key"), texts)
+        classes = [apart.select(F.col("key").alias(c), F.col("class").alias(f"{c}_class")) for c in "ab"]
+        pairs = reduce(lambda p, t: p.join(t, t.columns[0]), classes, _candidates(rare, _buckets(rare))).where("a_class <> b_class")
+        more = _similar(pairs.select("a", "b").checkpoint(), texts).checkpoint()
         if not more.isEmpty():
             joined = connect(labels, links.union(more))
     return labels.withColumnRenamed("label", "own").join(joined, "key", "left").select("key", F.coalesce("label", "own").alias("label"), "copies")

@@ -103,3 +103,11 @@ def test_sketches_of_joined_texts_equal_those_of_single_ones():
     for row, i in zip(joined, full, strict=True):
         single, _ = near.order_sketches(*text_bytes(pa.array([texts[i]])))
         assert (row == single[0]).all()
+
+
+def test_copies_among_longer_texts_with_the_same_passage(documents):
+    """Made-up texts: one passage alone makes the short ones similar, but not the long ones."""
+    passage = " ".join(f"p{i}" for i in range(100))
+    texts = [f"{passage} {' '.join(f't{i}_{k}' for k in range(200 if i % 2 else 8))}" for i in range(400)]
+    got = {r.doc_id: r.class_id for r in near.classify(documents(list(enumerate(texts)))).collect()}
+    assert got == {i: i if i % 2 else 0 for i in range(len(texts))}
