@@ -31,7 +31,8 @@ from ..operators.context import with_context
 from ..operators.detail import DETAIL_COLUMNS, build_event_detail
 from ..sources import feeds as FD
 from ..sources.event_logs import event_rejects, file_lineage, ingest_event_logs
-from ..sources.tables import Tables
+from ..sources.log_files import read_log_lines
+from ..sources.tables import SCHEMAS, Tables
 from . import downloads as DL
 from . import engagement as G
 from . import reports as R
@@ -91,6 +92,17 @@ def ingest(wh: Warehouse, lines: DataFrame, run_ts: _dt.datetime,
         register(wh, lines)
 
 
+def load_log_files(wh: Warehouse, root: str, run_ts: _dt.datetime) -> None:
+    """Load the delivered log files below `root` into the raw and reject tables and register them.
+
+    Loading a file again replaces its rows.
+    """
+    lines = read_log_lines(wh.spark, root)
+    if not wh.exists(LEDGER):
+        seed_ledger(wh, wh.spark.createDataFrame([], SCHEMAS["file_ledger"]))
+    ingest(wh, lines, run_ts)
+
+
 def register(wh: Warehouse, lines: DataFrame) -> None:
     ledger = wh.table(LEDGER)
     wh.overwrite(LEDGER, RF.register_files(ledger, lines.select("oss_key")))

@@ -456,6 +456,17 @@ def stream_restate_late_days(spark: SparkSession, root: str) -> DataFrame:
         "session_duration_sec")
 
 
+def stream_to_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of every log file in the raw and detail tables, after the continuous feed took all lines."""
+    from ..sources.tables import table_path
+    from ..streaming import detail as SD
+    t = _inputs(spark, root).t
+    wh = _warehouse(spark, "stream-detail")
+    SD.stream_to_detail(spark, table_path(root, "app_log"), wh, f"{wh.root}/_checkpoint", t.app_users,
+                        t.tenant_domains, params.RUN_TS).awaitTermination()
+    return SD.files_fed(wh)
+
+
 def nightly_run(spark: SparkSession, root: str) -> DataFrame:
     """The step log of one full nightly run: feeds, ingest, detail, summaries, reports."""
     from . import pipeline as P

@@ -7,14 +7,16 @@ no rows empties a listed partition that the recomputation left without rows.
 Nothing here deletes files itself; Spark's commit protocol does, which also
 makes a retried task or a lost executor harmless.
 
-A table is never overwritten from a plan that still reads it: merges are cut
-with a reliable checkpoint (into the session's checkpoint folder) first.
+Partitions are never overwritten from a plan that still reads them: merges are cut
+with a reliable checkpoint (into the session's checkpoint folder) first. A table
+without partitions is replaced by switching to a new folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -157,15 +159,28 @@ class Warehouse:
             rows = df.filter(some | F.col("dt").isNull() if None in days else some)
             self.replace_partitions(table, self.stamp(rows, run_ts), days)
 
-    def overwrite(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        """Rewrite the whole table. A plan that reads the table is checkpointed first."""
-        if self.exists(table):
-            df = df.checkpoint(eager=True)
-            with self._overwriting("static"):
-                self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+    def overwrite(self, table: str, df: DataFrame) -> None:
+        """Replace the whole of an unpartitioned table.
+
+        The rows go to a folder of their own, which becomes the table's once it is complete, so a
+        stop leaves either the old rows or the new ones. Plans that read the old rows still can.
+        """
+        if not self.exists(table):
+            self.append(table, df)
             return
+        if self.partition_columns(table):
+            raise ValueError(f"{table}: only partitions of a partitioned table are replaced")
+        version = f"{self.path(table)}-{uuid.uuid4().hex[:12]}"
+        self._ordered(table, df).write.parquet(version)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{version}'")
+        self.spark.catalog.refreshTable(self.name(table))
+
+    def put_partitions(self, table: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Write partitions that only this call's caller ever writes; doing so again changes nothing."""
         self.create(table, df.schema, partition_by)
-        self._ordered(table, df).write.insertInto(self.name(table), overwrite=False)
+        with self._overwriting("dynamic"):
+            self._ordered(table, df).write.insertInto(self.name(table), overwrite=True)
+        self.spark.catalog.refreshTable(self.name(table))  # a stream's rows are written by a session of its own
 
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         self.create(table, df.schema, partition_by)

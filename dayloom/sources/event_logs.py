@@ -39,7 +39,7 @@ RAW_COLUMNS = (
     + ["args_session_duration"]
 )
 
-REJECT_REASONS = ("properties_not_object", "args_invalid", "ext_invalid", "logat_invalid")
+REJECT_REASONS = ("line_not_object", "properties_not_object", "args_invalid", "ext_invalid", "logat_invalid")
 
 
 def _millis(ts: _dt.datetime) -> int:
@@ -97,8 +97,10 @@ def _checked(lines: DataFrame) -> DataFrame:
     logat = F.col("logAt")
     logat_ok = logat.isNull() | (logat.rlike(r"^[0-9]+(\.0)?$") & F.regexp_replace(logat, r"\.0$", "").try_cast("bigint").isNotNull())
     df = lines.withColumn("_args_v", _json_object(F.col("args"))).withColumn("_ext_v", _json_object(F.col("ext")))
+    not_object = F.col("not_object") if "not_object" in lines.columns else F.lit(False)
     reason = (
-        F.when(F.col("properties").isNull(), F.lit("properties_not_object"))
+        F.when(not_object, F.lit("line_not_object"))
+        .when(F.col("properties").isNull(), F.lit("properties_not_object"))
         .when(F.col("args").isNotNull() & F.col("_args_v").isNull(), F.lit("args_invalid"))
         .when(F.col("ext").isNotNull() & F.col("_ext_v").isNull(), F.lit("ext_invalid"))
         .when(~logat_ok, F.lit("logat_invalid"))

@@ -5,12 +5,15 @@ install file repeats days of the previous month, an attribution fetch covers
 the 30 days before it, an ad-spend day is fetched again). Loading the
 deliveries one by one in order, each replacing the days it covers, is
 equivalent to one set-based rule: a row survives when no later delivery of
-the same feed covers its day. That rule is a join against the small table of
-delivery ranges (one row per file or fetch), so a full reload is one pass.
+the same feed covers its day. That rule is a join against the newest delivery
+of each day, so a full reload is one pass.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,74 +60,14 @@ WHERE d IS NOT NULL
 """
 
 
-# Reference SQL (DuckDB, table ios_sales_report) for load_ios_sales: blank text
-# to NULL, month/day/year dates, integer units, double amounts, other text copied.
-LOAD_IOS_SALES_SQL = r"""
-WITH b AS (
-  SELECT
-    CASE WHEN trim(regexp_replace(begin_date, '\s+', ' ', 'g')) = '' THEN NULL ELSE begin_date END AS begin_date,
-    CASE WHEN trim(regexp_replace(end_date, '\s+', ' ', 'g')) = '' THEN NULL ELSE end_date END AS end_date,
-    CASE WHEN trim(regexp_replace(units, '\s+', ' ', 'g')) = '' THEN NULL ELSE units END AS units,
-    CASE WHEN trim(regexp_replace(product_type_identifier, '\s+', ' ', 'g')) = '' THEN NULL
-         ELSE product_type_identifier END AS product_type_identifier,
-    CASE WHEN trim(regexp_replace(developer_proceeds, '\s+', ' ', 'g')) = '' THEN NULL
-         ELSE developer_proceeds END AS developer_proceeds,
-    CASE WHEN trim(regexp_replace(customer_price, '\s+', ' ', 'g')) = '' THEN NULL ELSE customer_price END AS customer_price,
-    CASE WHEN trim(regexp_replace(country_code, '\s+', ' ', 'g')) = '' THEN NULL ELSE country_code END AS country_code,
-    CASE WHEN trim(regexp_replace(device, '\s+', ' ', 'g')) = '' THEN NULL ELSE device END AS device,
-    CASE WHEN trim(regexp_replace(sku, '\s+', ' ', 'g')) = '' THEN NULL ELSE sku END AS sku,
-    CASE WHEN trim(regexp_replace(apple_identifier, '\s+', ' ', 'g')) = '' THEN NULL ELSE apple_identifier END AS apple_identifier,
-    CASE WHEN trim(regexp_replace(title, '\s+', ' ', 'g')) = '' THEN NULL ELSE title END AS title,
-    CASE WHEN trim(regexp_replace(version, '\s+', ' ', 'g')) = '' THEN NULL ELSE version END AS version,
-    CASE WHEN trim(regexp_replace(customer_currency, '\s+', ' ', 'g')) = '' THEN NULL
-         ELSE customer_currency END AS customer_currency
-  FROM ios_sales_report
-)
-SELECT
-  CAST(try_strptime(begin_date, '%m/%d/%Y') AS DATE) AS begin_date,
-  CAST(try_strptime(end_date, '%m/%d/%Y') AS DATE) AS end_date,
-  CASE WHEN regexp_full_match(trim(units), '[+-]?[0-9]+') THEN TRY_CAST(trim(units) AS BIGINT) END AS units,
-  product_type_identifier,
-  TRY_CAST(trim(developer_proceeds) AS DOUBLE) AS developer_proceeds,
-  TRY_CAST(trim(customer_price) AS DOUBLE) AS customer_price,
-  country_code, device, sku, apple_identifier, title, version, customer_currency
-FROM b
-"""
-
-# Reference SQL (DuckDB, table ad_spend) for load_ad_spend: the latest fetch of
-# each day, one row per element of its country list.
-LOAD_AD_SPEND_SQL = r"""
-WITH latest AS (
-  SELECT report_day, payload
-  FROM (SELECT report_day, payload,
-               row_number() OVER (PARTITION BY report_day
-                                  ORDER BY fetched_at DESC NULLS LAST, payload DESC NULLS LAST) AS rn
-        FROM ad_spend)
-  WHERE rn = 1
-), items AS (
-  SELECT report_day, unnest(CAST(json_extract(payload, '$.data.data_list') AS JSON[])) AS r
-  FROM latest
-  WHERE json_valid(payload) AND json_type(payload, '$.data.data_list') = 'ARRAY'
-)
-SELECT CAST(report_day AS TIMESTAMP) AS date,
-       json_extract_string(r, '$.country_name') AS country_name,
-       TRY_CAST(trim(json_extract_string(r, '$.fee')) AS DOUBLE) AS fee,
-       CASE WHEN regexp_full_match(trim(json_extract_string(r, '$.impression')), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(json_extract_string(r, '$.impression')) AS BIGINT) END AS impression,
-       CASE WHEN regexp_full_match(trim(json_extract_string(r, '$.click')), '[+-]?[0-9]+')
-            THEN TRY_CAST(trim(json_extract_string(r, '$.click')) AS BIGINT) END AS click
-FROM items
-"""
-
-
 def _integer_text(c: Column) -> Column:
     """bigint of text holding an optionally signed integer (after trimming); NULL otherwise."""
     t = F.trim(c)
     return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
 
 
-def load_ios_sales(sales: DataFrame) -> DataFrame:
-    """Typed sales lines: blanks to NULL, month/day/year dates, numeric units and amounts."""
+def typed_sales(sales: DataFrame) -> DataFrame:
+    """All columns of sales lines: blanks to NULL, month/day/year dates, numeric units and amounts."""
     clean = {c: blank_to_null(F.col(c)) for c in sales.columns}
     cols = {
         "begin_date": F.try_to_date(clean["begin_date"], "M/d/yyyy"),
@@ -134,34 +77,54 @@ def load_ios_sales(sales: DataFrame) -> DataFrame:
         "developer_proceeds": F.trim(clean["developer_proceeds"]).try_cast("double"),
         "customer_price": F.trim(clean["customer_price"]).try_cast("double"),
     }
-    for c in IOS_COLUMNS:
-        cols.setdefault(c, clean[c])
-    return sales.select(*[cols[c].alias(c) for c in IOS_COLUMNS])
+    return sales.select(*[cols.get(c, clean[c]).alias(c) for c in sales.columns])
+
+
+def load_ios_sales(sales: DataFrame) -> DataFrame:
+    """The typed columns of sales lines that reports use."""
+    return typed_sales(sales).select(*IOS_COLUMNS)
+
+
+def day_coverage(ranges: DataFrame, keys: tuple[str, ...], day: str) -> DataFrame:
+    """The newest delivery that covers each day: keys, day and newest.
+
+    ranges: keys, delivery (files' months or fetch times, in order), first and last day.
+    """
+    days = ranges.select(*keys, "delivery", F.explode(F.sequence("first", "last")).alias(day))
+    return days.groupBy(*keys, day).agg(F.max("delivery").alias("newest"))
+
+
+def not_restated(rows: DataFrame, coverage: DataFrame, keys: tuple[str, ...], day: str) -> DataFrame:
+    """Rows (with their delivery) whose day no later delivery covers."""
+    later = [rows[c] == coverage[c] for c in (*keys, day)] + [coverage["newest"] > rows["delivery"]]
+    return rows.join(coverage, reduce(and_, later), "left_anti")
 
 
 def _file_month(source_file: Column) -> Column:
     return F.regexp_extract(source_file, r"_(\d{6})_country\.csv$", 1)
 
 
+INSTALL_KEYS = ("package_name",)
+
+
+def typed_installs(installs: DataFrame) -> DataFrame:
+    """Install rows with a valid date, and the month of their file as delivery."""
+    date = F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date("date", "yyyy-MM-dd"))
+    return installs.select(
+        date.alias("date"), "package_name", "country", *[F.col(c).cast("bigint") for c in ANDROID_COUNTERS],
+        _file_month(F.col("source_file")).alias("delivery"),
+    ).filter(F.col("date").isNotNull())
+
+
+def install_ranges(rows: DataFrame) -> DataFrame:
+    """The days that each monthly file covers, from its least to its greatest date."""
+    return rows.groupBy(*INSTALL_KEYS, "delivery").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+
+
 def load_android_installs(installs: DataFrame) -> DataFrame:
     """One row per (date, package, country) from the newest monthly file whose date range covers the day."""
-    rows = (
-        installs.withColumn("_date", F.when(F.col("date").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                                            F.try_to_date("date", "yyyy-MM-dd")))
-        .filter(F.col("_date").isNotNull())
-        .withColumn("_month", _file_month(F.col("source_file")))
-    )
-    ranges = rows.groupBy(F.col("package_name").alias("_pkg"), F.col("_month").alias("_m")).agg(
-        F.min("_date").alias("_lo"), F.max("_date").alias("_hi"))
-    newer = rows.join(
-        ranges,
-        (F.col("package_name") == F.col("_pkg")) & (F.col("_m") > F.col("_month"))
-        & F.col("_date").between(F.col("_lo"), F.col("_hi")),
-        "left_anti",
-    )
-    return newer.select(
-        F.col("_date").alias("date"), "package_name", "country", *[F.col(c).cast("bigint") for c in ANDROID_COUNTERS]
-    )
+    rows = typed_installs(installs)
+    return not_restated(rows, day_coverage(install_ranges(rows), INSTALL_KEYS, "date"), INSTALL_KEYS, "date").drop("delivery")
 
 
 def installs_count(text: Column) -> Column:
@@ -171,35 +134,39 @@ def installs_count(text: Column) -> Column:
         t.try_cast("decimal(38,9)").cast("bigint"))
 
 
-def load_attributed_installs(rows: DataFrame, window_days: int = 30) -> DataFrame:
-    """Rows of the latest fetch covering their date, per platform and app.
+ATTRIBUTION_KEYS = ("platform", "app_id")
 
-    A fetch covers the `window_days` dates ending on its own UTC day; a row
-    stays unless a later fetch of the same platform and app covers its date.
-    """
-    df = rows.withColumn("dt", F.try_to_date("date", "yyyy-MM-dd"))
-    fetches = (
-        df.select(F.col("platform").alias("_p"), F.col("app_id").alias("_a"), F.col("fetched_at").alias("_f"))
-        .distinct()
-        .withColumn("_hi", F.to_date("_f"))
-        .withColumn("_lo", F.date_sub("_hi", window_days - 1))
-    )
-    kept = df.join(
-        fetches,
-        (F.col("platform") == F.col("_p")) & (F.col("app_id") == F.col("_a"))
-        & (F.col("_f") > F.col("fetched_at")) & F.col("dt").between(F.col("_lo"), F.col("_hi")),
-        "left_anti",
-    )
+
+def typed_attribution(rows: DataFrame) -> DataFrame:
+    """Attribution rows with a date, a number of installs, the row as JSON and their fetch time as delivery."""
     raw = F.to_json(
         F.struct(F.col("campaign"), F.col("date"), F.col("installs"), F.col("media_source")),
         {"ignoreNullFields": "false"},
     )
-    return kept.select(
-        "dt", "platform", "app_id", "media_source", "campaign", installs_count(F.col("installs")).alias("installs"),
-        "report_timezone", "fetched_at", raw.alias("raw_row_json"),
+    return rows.select(
+        F.try_to_date("date", "yyyy-MM-dd").alias("dt"), "platform", "app_id", "media_source", "campaign",
+        installs_count(F.col("installs")).alias("installs"), "report_timezone", "fetched_at", raw.alias("raw_row_json"),
+        F.col("fetched_at").alias("delivery"),
     )
 
 
+def fetch_ranges(rows: DataFrame, window_days: int) -> DataFrame:
+    """The days that each fetch covers: the window ending on its own UTC day."""
+    fetches = rows.select(*ATTRIBUTION_KEYS, "delivery").distinct().withColumn("last", F.to_date("delivery"))
+    return fetches.withColumn("first", F.date_sub("last", window_days - 1))
+
+
+def load_attributed_installs(rows: DataFrame, window_days: int = 30) -> DataFrame:
+    """Rows of the latest fetch covering their date, per platform and app.
+
+    A fetch covers the `window_days` dates ending on its own UTC day; a row
+    stays unless a later fetch of the same platform and app covers its date.
+    """
+    typed = typed_attribution(rows)
+    coverage = day_coverage(fetch_ranges(typed, window_days), ATTRIBUTION_KEYS, "dt")
+    return not_restated(typed, coverage, ATTRIBUTION_KEYS, "dt").drop("delivery")
+
+
 def load_ad_spend(fetches: DataFrame) -> DataFrame:
     """One row per country of each day's latest fetch; error payloads give no rows."""
     latest = fetches.groupBy("report_day").agg(F.max(F.struct("fetched_at", "payload")).alias("_l"))
