@@ -35,6 +35,7 @@ from ..sources.log_files import read_log_lines
 from ..sources.tables import SCHEMAS, Tables
 from . import downloads as DL
 from . import engagement as G
+from . import feeds as FT
 from . import reports as R
 from . import summaries as S
 from . import videos as V
@@ -53,12 +54,12 @@ RUN_STEPS = "run_steps"
 # Stored feeds that reports depend on.
 FEEDS = ("download_detail", "attributed_installs", "video_daily")
 
-# The twelve daily reports, in the order a refresh runs them.
+# The daily reports, in the order a refresh runs them.
 REPORTS = (
     "report_daily_total", "report_daily_new", "report_content_performance", "report_tryon_confirm",
     "report_tryon_add_cart", "report_post_tryon_confirm", "report_post_performance",
     "report_column_performance", "report_product_tryon", "report_home_module",
-    "report_duration_frequency", "report_investor",
+    "report_duration_frequency", "report_investor", "shopping_funnel",
 )
 
 
@@ -234,8 +235,11 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
     """Each report as a function of its first and last day, over the stored detail and summaries."""
     ctx = wh.table(DETAIL)
     dev, usr, items = wh.table(DEVICE_DAILY), wh.table(USER_DAILY), wh.table(ITEMS_DAILY)
-    sales, installs = FD.load_ios_sales(t.ios_sales_report), FD.load_android_installs(t.android_installs)
-    attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
+    if wh.exists(FT.SALES):  # deliveries are loaded into stored tables
+        sales, installs, attributed = (wh.table(n) for n in (FT.SALES, FT.INSTALLS, FT.ATTRIBUTION))
+    else:
+        sales, installs = FD.load_ios_sales(t.ios_sales_report), FD.load_android_installs(t.android_installs)
+        attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
     videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
     return {
         "report_daily_total": lambda a, b: R.report_daily_total(dev, usr, a, b),
@@ -244,6 +248,7 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
         "report_content_performance": lambda a, b: G.report_content_performance(ctx, a, b),
         "report_tryon_confirm": lambda a, b: R.report_tryon_confirm(spark, ctx, a, b),
         "report_tryon_add_cart": lambda a, b: R.report_tryon_add_cart(spark, ctx, a, b),
+        "shopping_funnel": lambda a, b: R.shopping_funnel(spark, ctx, a, b),
         "report_post_tryon_confirm": lambda a, b: R.report_post_tryon_confirm(ctx, t.posts, a, b),
         "report_post_performance": lambda a, b: G.report_post_performance(ctx, t.posts, t.channels, a, b),
         "report_column_performance": lambda a, b: G.report_column_performance(ctx, t.posts, t.channels, a, b),

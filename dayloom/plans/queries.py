@@ -15,6 +15,9 @@ from .. import params
 from ..functions.columns import present
 from ..operators import context as C
 from ..operators import detail as D
+from ..operators.people import stitch_people as stitch
+from ..operators.reconcile import reconcile_log_files as reconcile
+from ..session import shared_dir
 from ..sources import event_logs as E
 from ..sources import feeds as FD
 from . import downloads as DL
@@ -99,6 +102,12 @@ def dedupe_detail_rows(spark: SparkSession, root: str) -> DataFrame:
         "hash_id", "raw_event_id", "oss_key", "event_name", "product_code", "post_code", "tenant_code", "dropped_rows")
 
 
+def reconcile_log_files(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every file's log lines in the detail build."""
+    i = _inputs(spark, root)
+    return reconcile(i.t.app_log, i.t.app_users, i.t.tenant_domains, i.detail, i.run_ts)
+
+
 def build_event_detail(spark: SparkSession, root: str) -> DataFrame:
     """Detail rows of the files the ledger still marks pending."""
     i = _inputs(spark, root)
@@ -268,6 +277,13 @@ def monthly_active_visitors(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_active_visitors(spark, _inputs(spark, root).ctx)
 
 
+def stitch_people(spark: SparkSession, root: str) -> DataFrame:
+    """Every device and account of the detail table with the person it belongs to."""
+    i = _inputs(spark, root)
+    shared_dir(spark)
+    return stitch(i.detail)
+
+
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_daily_visitors(_inputs(spark, root).ctx)
 
@@ -316,6 +332,10 @@ def report_tryon_add_cart(spark: SparkSession, root: str) -> DataFrame:
     return R.report_tryon_add_cart(spark, _inputs(spark, root).ctx)
 
 
+def shopping_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return R.shopping_funnel(spark, _inputs(spark, root).ctx)
+
+
 def report_post_tryon_confirm(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     return R.report_post_tryon_confirm(i.ctx, i.t.posts)

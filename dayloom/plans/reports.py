@@ -222,6 +222,28 @@ def report_tryon_confirm(spark: SparkSession, ctx: DataFrame, first: _dt.date =
                     ratio(_zero("click_use_pv"), _zero("click_use_uv")).alias("avg_click_use_count_per_user"))
 
 
+def shopping_funnel(spark: SparkSession, ctx: DataFrame, first: _dt.date = params.FIRST_DAY,
+                    last: _dt.date = params.LAST_DAY) -> DataFrame:
+    """Visitors who viewed a product, then tried on, then added to cart, per day and in that order.
+
+    A try-on counts from the visitor's first view of the day on; a cart event counts if it is
+    not before such a try-on, so the day's last one decides. Each visitor's first view and last
+    cart event are two partial aggregates, to which the try-ons are joined.
+    """
+    steps = in_days(ctx, first, last).filter(F.col("visitor_id").isNotNull() & F.col("event_ts").isNotNull())
+    view, cart = (F.when(F.col("event_name") == e, F.col("event_ts")) for e in ("v_product_detail", "c_add_cart"))
+    keys = ["dt", "visitor_id"]
+    ends = steps.filter(F.col("event_name").isin("v_product_detail", "c_add_cart")).groupBy(*keys).agg(
+        F.min(view).alias("_view"), F.max(cart).alias("_cart")).filter(F.col("_view").isNotNull())
+    tried = steps.filter(F.col("event_name") == "c_tryon").select(*keys, "event_ts").join(ends, keys).filter(
+        F.col("event_ts") >= F.col("_view")).groupBy(*keys).agg(F.min("event_ts").alias("_tryon"), F.max("_cart").alias("_cart"))
+    views = ends.groupBy("dt").agg(F.count("*").alias("view_uv"))
+    later = tried.groupBy("dt").agg(F.count("*").alias("tryon_uv"), F.count_if(F.col("_cart") >= F.col("_tryon")).alias("cart_uv"))
+    j = day_spine(spark, first, last).join(views, "dt", "left").join(later, "dt", "left")
+    return j.select("dt", _zero("view_uv"), _zero("tryon_uv"), _zero("cart_uv"),
+                    ratio(_zero("tryon_uv"), _zero("view_uv")).alias("tryon_rate"), ratio(_zero("cart_uv"), _zero("tryon_uv")).alias("cart_rate"))
+
+
 # Reference SQL of dedupe_posts over a `posts` view (used by tests).
 DEDUPE_POSTS_SQL = """
 SELECT post_code, post_id, title AS post_name, creator
