@@ -39,7 +39,7 @@ from . import feeds as FT
 from . import reports as R
 from . import summaries as S
 from . import videos as V
-from .warehouse import STAMP, Warehouse
+from .warehouse import EMPTIED, STAMP, Warehouse
 
 RAW = "raw_events"
 REJECTS = "raw_rejects"
@@ -260,6 +260,14 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
     }
 
 
+def changed_feed_days(wh: Warehouse, reports: list[DataFrame | None], as_of: _dt.date) -> list[_dt.date]:
+    """Days whose stored feed rows changed, or went, after the reports were written."""
+    tables = [wh.table(f) for f in FEEDS if wh.exists(f)]
+    if wh.exists(EMPTIED):
+        tables.append(wh.table(EMPTIED).filter(F.col("source").isin(*FEEDS)))
+    return sorted({d for t in tables for d in _days(RF.changed_dates(t, reports, as_of))})
+
+
 def report_days(wh: Warehouse, as_of: _dt.date) -> list[_dt.date]:
     """The one day list every report refreshes (see operators.refresh.report_refresh_dates)."""
     reports = [wh.table(r) if wh.exists(r) else None for r in REPORTS]
@@ -267,10 +275,7 @@ def report_days(wh: Warehouse, as_of: _dt.date) -> list[_dt.date]:
     dev_changed = RF.changed_dates(dev, reports, as_of)
     usr_changed = RF.changed_dates(wh.table(USER_DAILY), reports, as_of)
     days = RF.report_refresh_dates(dev, dev_changed, usr_changed, as_of)
-    for feed in FEEDS:
-        if wh.exists(feed):
-            days = days.union(RF.changed_dates(wh.table(feed), reports, as_of))
-    return _days(days)
+    return sorted({*_days(days), *changed_feed_days(wh, reports, as_of)})
 
 
 def month_days(days: list[_dt.date], as_of: _dt.date) -> list[_dt.date]:

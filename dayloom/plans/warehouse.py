@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 
 # Stamp column of every stored row: when the run that wrote it started.
 STAMP = "update_time"
+# Days that a changed feed no longer has rows for: source, dt and stamp.
+EMPTIED = "emptied_days"
 
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
@@ -140,9 +142,11 @@ class Warehouse:
                         last: _dt.date | None = None) -> None:
         """Replace the days of `df`, and stored days from `first` to `last`, whose rows differ from the stored ones.
 
-        Days that stay the same keep their stamp, so later refreshes pass them over.
+        Days that stay the same keep their stamp, so later refreshes pass them over. Days that end
+        up without rows, and so without a stamp, are noted in EMPTIED first.
         """
-        days = [r[0] for r in df.select("dt").distinct().collect()]
+        given = {r[0] for r in df.select("dt").distinct().collect()}
+        days = list(given)
         if self.exists(table):
             row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
             due = F.col("dt").isin(*(d for d in days if d is not None)) | F.col("dt").isNull()
@@ -157,6 +161,8 @@ class Warehouse:
         if days or not self.exists(table):
             some = F.col("dt").isin(*(d for d in days if d is not None))
             rows = df.filter(some | F.col("dt").isNull() if None in days else some)
+            if gone := [(table, d, run_ts) for d in days if d not in given]:
+                self.append(EMPTIED, self.spark.createDataFrame(gone, f"source string, dt date, {STAMP} timestamp_ntz"))
             self.replace_partitions(table, self.stamp(rows, run_ts), days)
 
     def overwrite(self, table: str, df: DataFrame) -> None:
