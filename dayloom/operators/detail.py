@@ -1,8 +1,7 @@
 """Detail-layer operators: raw events -> one row per event item.
 
 The chain (see build_event_detail) is narrow except for three small joins
-(ledger, test users and tenant domains, all dimension-sized and broadcast
-behind a size check) and one shuffle for the hash_id dedupe.
+(ledger, test users and tenant domains) and one shuffle for the hash_id dedupe.
 """
 
 from __future__ import annotations
@@ -168,38 +167,53 @@ def salvage_bad_events(parsed: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_detail_rows(rows: DataFrame, keep_count: bool = False) -> DataFrame:
-    """One row per hash_id: the one with the greatest raw_event_id (then greatest other values).
+def event_items(parsed: DataFrame) -> DataFrame:
+    """Rows of explode_event_items and salvage_bad_events together, in one pass over the events.
 
-    A single aggregation with a partial (map-side) phase; hash_id is nearly
-    unique, so no key is hot.
+    Salvaged events with equal raw_event_id still share a hash_id here; `salvaged` marks them.
+    """
+    salvaged = F.col("bad") | F.col("event_name").isNull()
+    nul = F.lit(None).cast("string")
+    items = F.concat(
+        F.transform("spu_list", lambda x: F.struct(x.alias("p"), nul.alias("q"))),
+        F.transform("post_list", lambda x: F.struct(nul.alias("p"), x.alias("q"))),
+    )
+    rows = parsed.withColumn("salvaged", salvaged).select("*", F.posexplode_outer(F.when(~F.col("salvaged"), items)).alias("_pos", "_item"))
+    product, post = F.col("_item.p"), F.col("_item.q")
+    place = F.when(F.col("salvaged"), F.col("raw_event_id")).otherwise(F.coalesce("_pos", F.lit(0)).cast("string"))
+    return (
+        rows.withColumn("product_code", product).withColumn("post_code", post)
+        .withColumn("hash_id", _row_hash(product, post, F.col("event_name"), place))
+        .withColumn("event_name", F.when(F.col("salvaged"), F.col("event_name")).otherwise(F.lower("event_name")))
+        .withColumn("invite_user_id", F.when(~F.col("salvaged"), F.col("invite_user_id")))
+    )
+
+
+def dedupe_detail_rows(rows: DataFrame) -> DataFrame:
+    """One row per hash_id, that with the greatest raw_event_id, and dropped_rows: how many went.
+
+    Salvaged rows all stay, each with a hash_id of its own: those that share one are alike in
+    every column, so the kept one stands for all. A single aggregation with a partial
+    (map-side) phase; hash_id is nearly unique, so no key is hot.
     """
     others = [c for c in rows.columns if c not in ("hash_id", "raw_event_id")]
-    best = F.max(F.struct(F.col("raw_event_id"), *[F.col(c) for c in others])).alias("_best")
-    aggs = [best] + ([(F.count(F.lit(1)) - 1).alias("dropped_rows")] if keep_count else [])
-    out = rows.groupBy("hash_id").agg(*aggs)
-    sel = ["hash_id", "_best.raw_event_id"] + [f"_best.{c}" for c in others]
-    if keep_count:
-        sel.append("dropped_rows")
-    return out.select(*sel)
+    best = rows.groupBy("hash_id").agg(F.max(F.struct("raw_event_id", *others)).alias("_best"), F.count("*").alias("_rows"))
+    salvaged = F.col("_best.salvaged")
+    each = best.select("*", F.explode(F.sequence(F.lit(1), F.when(salvaged, F.col("_rows")).otherwise(1))).alias("_copy"))
+    return each.select(
+        F.when(salvaged, F.md5(F.concat_ws(":", "hash_id", "_copy"))).otherwise(F.col("hash_id")).alias("hash_id"), "_best.*",
+        F.when(salvaged, 0).otherwise(F.col("_rows") - 1).alias("dropped_rows"),
+    )
 
 
-def detail_item_rows(raw: DataFrame, users: DataFrame, domains: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
-    """Item rows before the dedupe: filters, tenant, fingerprints, inviter and explosion."""
+def deduped_items(raw: DataFrame, users: DataFrame, domains: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
+    """The detail rows with dropped_rows; the log is read once."""
     df = raw if ledger is None else pending_file_events(raw, ledger)
-    df = product_line(df)
-    df = exclude_test_users(df, users)
-    df = attach_tenant(df, domains)
-    df = normalize_values(df)
-    df = event_fingerprint(df)
-    df = decode_referral_codes(df)
-    parsed = parse_item_lists(df)
-    good = explode_event_items(parsed)
-    salvaged = salvage_bad_events(parsed)
-    return good.unionByName(salvaged)
+    df = attach_tenant(exclude_test_users(product_line(df), users), domains)
+    df = decode_referral_codes(event_fingerprint(normalize_values(df)))
+    return dedupe_detail_rows(event_items(parse_item_lists(df)).select(*DETAIL_COLUMNS, "salvaged"))
 
 
 def build_event_detail(raw: DataFrame, users: DataFrame, domains: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """The detail event table; with ledger=None every file counts as pending."""
-    rows = detail_item_rows(raw, users, domains, ledger).select(*DETAIL_COLUMNS)
-    return dedupe_detail_rows(rows).select(*DETAIL_COLUMNS)
+    return deduped_items(raw, users, domains, ledger).select(*DETAIL_COLUMNS)

@@ -10,7 +10,7 @@ from .. import params
 from ..operators.context import with_context
 from ..operators.detail import build_event_detail
 from ..sources.event_logs import ingest_event_logs
-from ..session import shared_dir
+from ..session import new_work_dir
 from ..sources.tables import Tables
 
 
@@ -39,14 +39,15 @@ class Inputs:
 
     @property
     def ctx(self) -> DataFrame:
-        """Detail rows with row context, materialised once in the shared checkpoint folder.
+        """Detail rows with row context, stored once in the shared folder.
 
-        Every report reads this table several times (self-joins for last-view
-        attribution, retention offsets, per-family aggregates); a reliable
-        checkpoint computes the log parsing and item explosion once and cuts the
-        lineage, so a lost executor re-reads the checkpoint instead of the logs.
+        Every report reads this table several times (self-joins for last-view attribution,
+        retention offsets, per-family aggregates). Storing it parses the logs once; as Parquet,
+        so that each read takes only the columns and events it needs, and a lost executor
+        costs no more than reading them again.
         """
         def build():
-            shared_dir(self.spark)
-            return with_context(self.detail).checkpoint(eager=True)
+            path = new_work_dir(self.spark, "detail")
+            with_context(self.detail).write.parquet(path)
+            return self.spark.read.parquet(path)
         return self._get("ctx", build)

@@ -142,13 +142,15 @@ def replace_by_file(wh: Warehouse, table: str, batch: DataFrame, part: str = "dt
 
 
 def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
-    """Remove raw and detail rows of one file date and/or listed files; their ledger rows become pending.
+    """Remove raw, rejected and detail rows of one file date and/or listed files; their ledger rows become pending.
 
     Only partitions that held purged rows are rewritten. Returns the purged keys.
     """
-    raw = wh.table(RAW)
-    gone = RF.purged_keys(raw, file_date, keys).checkpoint(eager=True)
-    for table, part in ((RAW, "oss_key_date"), (DETAIL, "dt")):
+    held = wh.table(RAW).select("oss_key")
+    if wh.exists(REJECTS):
+        held = held.union(wh.table(REJECTS).select("oss_key"))
+    gone = RF.purged_keys(held, file_date, keys).checkpoint(eager=True)
+    for table, part in ((RAW, "oss_key_date"), (REJECTS, "oss_key_date"), (DETAIL, "dt")):
         if not wh.exists(table):
             continue
         t = wh.table(table)
@@ -323,7 +325,8 @@ def nightly_steps(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date
         wh.replace_changed("attributed_installs", attributed, run_ts,
                            as_of - d(days=params.ATTRIBUTION_WINDOW_DAYS - 1), as_of)
         spend = FD.load_ad_spend(t.ad_spend).withColumn("dt", F.to_date("date"))
-        wh.replace_changed("ad_spend", spend, run_ts)
+        fetched = _days(t.ad_spend, "report_day")  # a day whose newest fetch is empty loses its rows
+        wh.replace_changed("ad_spend", spend, run_ts, covered=fetched)
         videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
         wh.replace_changed("video_daily", videos, run_ts, as_of - d(days=params.VIDEO_WINDOW_DAYS - 1), as_of)
 

@@ -97,8 +97,7 @@ def normalize_values(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
-    rows = D.detail_item_rows(i.raw, i.t.app_users, i.t.tenant_domains).select(*D.DETAIL_COLUMNS)
-    return D.dedupe_detail_rows(rows, keep_count=True).select(
+    return D.deduped_items(i.raw, i.t.app_users, i.t.tenant_domains).select(
         "hash_id", "raw_event_id", "oss_key", "event_name", "product_code", "post_code", "tenant_code", "dropped_rows")
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,8 +139,8 @@ class Warehouse:
             )
 
     def replace_changed(self, table: str, df: DataFrame, run_ts: _dt.datetime, first: _dt.date | None = None,
-                        last: _dt.date | None = None) -> None:
-        """Replace the days of `df`, and stored days from `first` to `last`, whose rows differ from the stored ones.
+                        last: _dt.date | None = None, covered: Iterable[_dt.date] = ()) -> None:
+        """Replace the days of `df`, those covered and those from `first` to `last`, whose rows differ from the stored ones.
 
         Days that stay the same keep their stamp, so later refreshes pass them over. Days that end
         up without rows, and so without a stamp, are noted in EMPTIED first.
@@ -149,7 +149,7 @@ class Warehouse:
         days = list(given)
         if self.exists(table):
             row = F.xxhash64(*sorted(df.columns)).cast("decimal(38,0)")
-            due = F.col("dt").isin(*(d for d in days if d is not None)) | F.col("dt").isNull()
+            due = F.col("dt").isin(*{d for d in (*days, *covered) if d is not None}) | F.col("dt").isNull()
             if first is not None:
                 due = due | F.col("dt").between(F.lit(first), F.lit(last))
             sides = [d.groupBy("dt").agg(F.count("*").alias("n"), F.sum(row).alias("h"))

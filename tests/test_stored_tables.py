@@ -11,6 +11,8 @@ from dayloom.functions.zones import business_date, event_instant
 from dayloom.plans import pipeline as P
 from dayloom.plans.warehouse import OVERWRITE_MODE, STAMP, Warehouse
 from dayloom.session import new_work_dir
+from dayloom.sources.tables import SCHEMAS, read_table
+from dayloom.streaming.restate import restate_batch
 
 D = dt.date
 T1, T2 = dt.datetime(2025, 2, 1), dt.datetime(2025, 2, 2)
@@ -121,3 +123,53 @@ def test_item_numbers_stay_as_written(spark):
     texts = ["[1.50, 1e3, \"a, 2.50\", 7]", "[7, 8]", "[true, null]"]
     found = spark.createDataFrame([(t,) for t in texts], "t string").select(item_list(F.col("t"))["items"]).collect()
     assert [r[0] for r in found] == [["1.50", "1e3", "a, 2.50", "7"], ["7", "8"], ["true", None]]
+
+
+def _lines(spark, *rows):
+    """Made-up log lines: file, position, client zone and whether the line is sound."""
+    return spark.createDataFrame(
+        [(k, 5, no, "1730000000000", "c_like", "s", "CA", ("d1", "7", "ios", *[None] * 5, "ai_fashion", zone, None) if sound else None, None, None)
+         for k, no, zone, sound in rows], SCHEMAS["app_log"])
+
+
+def test_a_purged_file_with_a_refused_line_stays_pending(spark, wh, small):
+    dims = [read_table(spark, small, n) for n in ("app_users", "tenant_domains")]
+    a, b = (f"archived/2024-10-27/{k}.log" for k in "ab")
+    P.seed_ledger(wh, spark.createDataFrame([], SCHEMAS["file_ledger"]))
+    P.ingest(wh, _lines(spark, (a, 0, None, True), (a, 1, None, False), (b, 0, None, False)), dt.datetime(2024, 11, 1))
+    P.build_detail(wh, *dims, dt.datetime(2024, 11, 1))
+
+    def states():
+        return {r.oss_key: r.analyze_state for r in wh.table(P.LEDGER).collect()}
+
+    assert states() == {a: 1, b: 1}
+    P.purge_files(wh, keys=spark.createDataFrame([(a,)], "oss_key string"))
+    P.build_detail(wh, *dims, dt.datetime(2024, 11, 2))
+    assert states() == {a: 0, b: 1} and [r.oss_key for r in wh.table(P.REJECTS).collect()] == [b]
+
+
+def test_a_repeated_batch_adds_no_undated_rows(spark, wh, small):
+    dims = [read_table(spark, small, n) for n in ("app_users", "tenant_domains")]
+    lines = _lines(spark, ("archived/2024-10-27/a.log", 0, "No/Zone", True))
+    for _ in range(2):
+        assert restate_batch(wh, lines, *dims, dt.datetime(2024, 11, 1)) == []
+        assert [r.dt for r in wh.table(P.DETAIL).collect()] == [None]
+
+
+def test_a_covered_day_without_rows_is_emptied_and_noted(spark, wh):
+    days = [D(2024, 11, n) for n in (1, 2, 3)]
+    rows = spark.createDataFrame([(d, 1) for d in days], "dt date, fee int")
+    wh.replace_changed("spend", rows, dt.datetime(2024, 11, 4))
+    wh.replace_changed("spend", rows.where("dt = '2024-11-01'"), dt.datetime(2024, 11, 5), covered=days[:2])
+    assert sorted(r.dt for r in wh.table("spend").collect()) == [days[0], days[2]]
+    assert [(r.source, r.dt) for r in wh.table("emptied_days").collect()] == [("spend", days[1])]
+
+
+def test_a_stop_while_a_table_is_rewritten_keeps_its_rows(spark, wh):
+    wh.overwrite("ledger", spark.range(3))
+    broken = spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) id")
+    with pytest.raises(Exception, match="stopped"):
+        wh.overwrite("ledger", broken)
+    assert wh.table("ledger").count() == 3
+    wh.overwrite("ledger", wh.table("ledger").where("id > 0"))
+    assert sorted(r.id for r in wh.table("ledger").collect()) == [1, 2]
