@@ -7,7 +7,6 @@ probabilities; a prediction that is more likely wrong than right is rejected.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ from pyspark.sql import functions as F
 from dayloom.llm.common import map_batches, text_bytes
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BUCKETS = 1 << 15
 DIM = 16
 # Digits, punctuation and white space all read as a blank; capital ASCII letters as small ones.
@@ -130,7 +128,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, id_col: str = "doc_id
 
         def step(batch: pa.RecordBatch) -> dict:
             text = batch.column("text")
-            known = np.array([m is not None and t is not None and LETTER.search(t) is not None for t in text.to_pylist()])
+            known = np.array([m is not None and t is not None and any(map(str.isalpha, t)) for t in text.to_pylist()])
             if m is None:
                 names, score, accepted = [UNKNOWN] * len(text), np.zeros(len(text)), known
             else:

@@ -25,13 +25,13 @@ def sample(n, seed):
 def test_held_out_accuracy_and_calibration(documents):
     model = language.train(*sample(600, 1))
     texts, names = sample(300, 2)
-    rows = [*enumerate(texts), (300, None), (301, ""), (302, "12 .. 4"), (None, texts[0]), (0, texts[0])]
+    rows = [*enumerate(texts), (300, None), (301, ""), (302, "12 .. 4"), (303, "½ ② ²"), (None, texts[0]), (0, texts[0])]
     got = language.identify(documents(rows), model).select("row.doc_id", "lang_pred", "score", "accepted").collect()
     assert len(got) == len(rows)
     right = [r.lang_pred == names[r.doc_id] for r in got if r.doc_id is not None and r.doc_id < 300]
     assert np.mean(right) > 0.98
     odd = [r for r in got if r.doc_id is not None and r.doc_id >= 300]
-    assert [(r.lang_pred, r.score, r.accepted) for r in odd] == [("und", 0.0, False)] * 3
+    assert [(r.lang_pred, r.score, r.accepted) for r in odd] == [("und", 0.0, False)] * 4
     assert all(0 <= r.score <= 1 for r in got)
     assert np.mean([r.accepted for r in got if r.doc_id is None or r.doc_id < 300]) > 0.98
 

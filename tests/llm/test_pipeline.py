@@ -33,6 +33,8 @@ def test_stages_act_on_what_they_should(spark):
     assert all(r.n_chars == len(r.text) for r in cut.values())
     clean = {r.doc_id: r for r in steps["secrets"](single, "").collect()}
     assert clean[8].text.endswith(" [secret]'") and clean[0].text == texts[0]
+    wide = single.selectExpr("*", "1 redacted", "2 spans")
+    assert [(r.redacted, r.spans) for r in steps["secrets"](wide, "").collect()] == [(1, 2)] * 11
     for name in list(steps)[:-1]:
         assert steps[name](docs, "").columns == docs.columns
         assert steps[name](docs.limit(0), "").count() == 0
