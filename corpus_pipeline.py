@@ -32,10 +32,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets by a mark."""
     found = secrets.findings_by_path(docs, secrets.update_ledger(docs).checkpoint())
-    text = secrets.redact(F.col("row.text"), F.col("spans"))
-    return found.select("row.*", text.alias("redacted")).select(
-        *(F.col(c) for c in docs.columns if c not in ("text", "n_chars")), F.col("redacted").alias("text"), F.length("redacted").cast("long").alias("n_chars")
-    ).select(docs.columns)
+    found = found.select("row", secrets.redact(F.col("row.text"), F.col("spans")).alias("redacted"))
+    new = {"text": F.col("redacted"), "n_chars": F.length("redacted").cast("long")}
+    return found.select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
