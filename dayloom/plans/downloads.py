@@ -122,3 +122,19 @@ def attributed_download_daily(spark: SparkSession, attributed: DataFrame, first:
     per_day = attributed.groupBy("dt").agg(F.sum("installs").alias("_n"))
     return day_spine(spark, first, last).join(per_day, "dt", "left").select(
         "dt", F.coalesce("_n", F.lit(0)).cast("bigint").alias("new_download_count"))
+
+
+def ad_spend_daily(spend: DataFrame, attributed: DataFrame) -> DataFrame:
+    """Ad spend per day and country, with the day's spend, attributed installs and cost per install.
+
+    spend: dt, country_name, fee, impression, click. Installs name no country, so each of a day's
+    rows shows those of the whole day. Unknown figures are skipped; a sum of none is NULL.
+    """
+    figures = [F.sum(c).alias(c) for c in ("fee", "impression", "click")]
+    countries = spend.groupBy("dt", "country_name").agg(*figures)
+    days = countries.groupBy("dt").agg(F.sum("fee").alias("day_fee"))
+    installs = attributed.groupBy("dt").agg(F.sum("installs").alias("_installs"))
+    count = F.coalesce("_installs", F.lit(0)).cast("bigint")
+    return countries.join(days.join(installs, "dt", "left"), "dt").select(
+        "dt", "country_name", "fee", "impression", "click", "day_fee", count.alias("day_installs"),
+        F.when(count == 0, 0.0).otherwise(F.try_divide("day_fee", count)).alias("cost_per_install"))

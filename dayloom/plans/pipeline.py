@@ -51,8 +51,10 @@ DEVICE_DAILY = "device_daily"
 USER_DAILY = "user_daily"
 ITEMS_DAILY = "content_item_device_daily"
 RUN_STEPS = "run_steps"
+# SHA-256 of the ids of users whose lines are not stored any more.
+ERASED = "erased_users"
 # Stored feeds that reports depend on.
-FEEDS = ("download_detail", "attributed_installs", "video_daily")
+FEEDS = ("download_detail", "attributed_installs", "video_daily", FT.AD_SPEND)
 
 # The daily reports, in the order a refresh runs them.
 REPORTS = (
@@ -60,6 +62,7 @@ REPORTS = (
     "report_tryon_add_cart", "report_post_tryon_confirm", "report_post_performance",
     "report_column_performance", "report_product_tryon", "report_home_module",
     "report_duration_frequency", "report_investor", "shopping_funnel",
+    "device_retention_by_platform", "ad_spend_daily",
 )
 
 
@@ -82,17 +85,25 @@ def ingest(wh: Warehouse, lines: DataFrame, run_ts: _dt.datetime,
 
     Rows that an earlier, stopped run stored for the same files are replaced.
     Rows are stamped with `run_ts`; a line without a client time takes `clock`
-    (default `run_ts`).
+    (default `run_ts`). Lines of erased users are left out.
     """
-    raw = wh.stamp(ingest_event_logs(lines, clock or run_ts), run_ts)
+    wanted = without_erased(wh, lines)
+    raw = wh.stamp(ingest_event_logs(wanted, clock or run_ts), run_ts)
     replace_by_file(wh, RAW, raw, "oss_key_date")
-    dated = file_lineage(event_rejects(lines).withColumn("oss_create_at", F.lit(0).cast("bigint")))
-    replace_by_file(wh, REJECTS, wh.stamp(dated.select("oss_key", "line_no", "reason", "oss_key_date"), run_ts),
+    dated = file_lineage(event_rejects(wanted).withColumn("oss_create_at", F.lit(0).cast("bigint")))
+    replace_by_file(wh, REJECTS, wh.stamp(dated.select("oss_key", "line_no", "reason", "prop_user_id", "oss_key_date"), run_ts),
                     "oss_key_date")
     if register_files:
         register(wh, lines)
 
 
+def without_erased(wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Log lines of users who were not erased."""
+    if not wh.exists(ERASED):
+        return lines
+    return lines.join(wh.table(ERASED), F.sha2("properties.user_id", 256) == F.col("user_hash"), "left_anti")
+
+
 def load_log_files(wh: Warehouse, root: str, run_ts: _dt.datetime) -> None:
     """Load the delivered log files below `root` into the raw and reject tables and register them.
 
@@ -141,6 +152,19 @@ def replace_by_file(wh: Warehouse, table: str, batch: DataFrame, part: str = "dt
     wh.replace_partitions(table, merged, [*days, None], part)
 
 
+def drop_rows(wh: Warehouse, gone: DataFrame, key: str) -> None:
+    """Remove the detail, rejected and raw rows whose `key` is among those gone; only partitions that hold some are rewritten."""
+    for table, part in ((DETAIL, "dt"), (REJECTS, "oss_key_date"), (RAW, "oss_key_date")):
+        if not wh.exists(table):
+            continue
+        t = wh.table(table)
+        touched = {r[0] for r in t.join(gone, key, "left_semi").select(part).distinct().collect()}
+        if touched:
+            held = F.col(part).isin(*(d for d in touched if d is not None))
+            remaining = t.filter(held | F.col(part).isNull() if None in touched else held).join(gone, key, "left_anti")
+            wh.replace_partitions(table, remaining.checkpoint(eager=True), touched, part)
+
+
 def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Remove raw, rejected and detail rows of one file date and/or listed files; their ledger rows become pending.
 
@@ -150,20 +174,7 @@ def purge_files(wh: Warehouse, file_date: _dt.date | None = None, keys: DataFram
     if wh.exists(REJECTS):
         held = held.union(wh.table(REJECTS).select("oss_key"))
     gone = RF.purged_keys(held, file_date, keys).checkpoint(eager=True)
-    for table, part in ((RAW, "oss_key_date"), (REJECTS, "oss_key_date"), (DETAIL, "dt")):
-        if not wh.exists(table):
-            continue
-        t = wh.table(table)
-        hit = t.join(gone, "oss_key", "left_semi")
-        touched = _days(hit, part)
-        undated = hit.filter(F.col(part).isNull()).limit(1).count() > 0
-        if not touched and not undated:
-            continue
-        sel = F.col(part).isin(*touched) if touched else F.lit(False)
-        if undated:
-            sel = sel | F.col(part).isNull()
-        remaining = RF.purge_rows(t.filter(sel), None, gone).checkpoint(eager=True)
-        wh.replace_partitions(table, remaining, [*touched, *[None] * undated], part)
+    drop_rows(wh, gone, "oss_key")
     wh.overwrite(LEDGER, RF.mark_files(wh.table(LEDGER), gone, 0))
     return gone
 
@@ -182,12 +193,10 @@ def replay_file_date(wh: Warehouse, lines: DataFrame, file_date: _dt.date, users
 
 # ---- summaries --------------------------------------------------------------------------------------
 
-def _merge_first(wh: Warehouse, table: str, new_rows: DataFrame, key: str, run_ts) -> list[_dt.date]:
-    """Upsert first-active days from new rows; returns the displaced days (their new flag moved)."""
+def _merge_first(wh: Warehouse, table: str, new_rows: DataFrame, key: str, run_ts) -> None:
+    """Upsert first-active days from new rows."""
     existing = wh.table(table) if wh.exists(table) else None
-    batch = S.first_active(new_rows, key)
-    merged = S.merge_first_active(existing, batch, key).checkpoint(eager=True)
-    moved = _days(merged.filter(F.col("previous_date").isNotNull()), "previous_date")
+    merged = S.merge_first_active(existing, S.first_active(new_rows, key), key)
     now = F.lit(run_ts).cast("timestamp_ntz")
     if existing is None:
         out = merged.select(key, "first_active_date", now.alias(STAMP))
@@ -195,7 +204,30 @@ def _merge_first(wh: Warehouse, table: str, new_rows: DataFrame, key: str, run_t
         out = merged.join(existing.select(key, F.col(STAMP).alias("_old_stamp")), key, "left").select(
             key, "first_active_date", F.when(F.col("changed"), now).otherwise(F.col("_old_stamp")).alias(STAMP))
     wh.overwrite(table, out)
-    return moved
+
+
+def outdated_days(wh: Warehouse, rows: DataFrame) -> list[_dt.date]:
+    """Days whose summaries show another first-active day than the stored one, for the devices and users of the rows.
+
+    What is stored is compared, so a run that was stopped between the two writes is caught up on.
+    """
+    days = set()
+    for first, daily, key in ((DEVICE_FIRST, DEVICE_DAILY, "prop_device_id"), (USER_FIRST, USER_DAILY, "prop_user_id")):
+        if wh.exists(daily):
+            known = wh.table(first).select(key, F.col("first_active_date").alias("_first"))
+            shown = wh.table(daily).join(rows.select(key).distinct(), key, "left_semi").join(known, key, "left")
+            days.update(_days(shown.filter(~F.col("first_active_date").eqNullSafe(F.col("_first")))))
+    return sorted(days)
+
+
+def write_summaries(wh: Warehouse, detail: DataFrame, days: list[_dt.date], run_ts: _dt.datetime) -> None:
+    """Replace the three daily summaries of the days by those of the detail rows."""
+    ctx = detail.filter(F.col("dt").isin(*days))
+    dev = S.device_daily(ctx, wh.table(DEVICE_FIRST), None, None)
+    usr = S.user_daily(ctx, wh.table(USER_FIRST), None, None)
+    items = S.content_item_device_daily(ctx, None, None)
+    for name, df in ((DEVICE_DAILY, dev), (USER_DAILY, usr), (ITEMS_DAILY, items)):
+        wh.replace_partitions(name, wh.stamp(df, run_ts), days)
 
 
 def refresh_summaries(wh: Warehouse, run_ts: _dt.datetime,
@@ -203,8 +235,8 @@ def refresh_summaries(wh: Warehouse, run_ts: _dt.datetime,
     """Refresh first-active tables and the three daily summaries for changed days.
 
     Changed days are those of detail rows stamped after the summaries' watermark
-    (or `days` when given). First-active tables are merged first; days whose
-    new flag moved (a first-active day moved earlier) are refreshed too.
+    (or `days` when given). First-active tables are merged first; all days of a
+    device or user whose first-active day moved earlier are refreshed too.
     Returns the refreshed days.
     """
     detail = wh.table(DETAIL)
@@ -218,15 +250,10 @@ def refresh_summaries(wh: Warehouse, run_ts: _dt.datetime,
         changed = sorted(days)
     if not changed:
         return []
-    moved = _merge_first(wh, DEVICE_FIRST, new_rows, "prop_device_id", run_ts)
-    moved += _merge_first(wh, USER_FIRST, new_rows, "prop_user_id", run_ts)
-    todo = sorted(set(changed) | set(moved))
-    ctx = detail.filter(F.col("dt").isin(*todo))
-    dev = S.device_daily(ctx, wh.table(DEVICE_FIRST), None, None)
-    usr = S.user_daily(ctx, wh.table(USER_FIRST), None, None)
-    items = S.content_item_device_daily(ctx, None, None)
-    for name, df in ((DEVICE_DAILY, dev), (USER_DAILY, usr), (ITEMS_DAILY, items)):
-        wh.replace_partitions(name, wh.stamp(df, run_ts), todo)
+    _merge_first(wh, DEVICE_FIRST, new_rows, "prop_device_id", run_ts)
+    _merge_first(wh, USER_FIRST, new_rows, "prop_user_id", run_ts)
+    todo = sorted({*changed, *outdated_days(wh, new_rows)})
+    write_summaries(wh, detail, todo, run_ts)
     return todo
 
 
@@ -243,6 +270,7 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
         sales, installs = FD.load_ios_sales(t.ios_sales_report), FD.load_android_installs(t.android_installs)
         attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
     videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
+    spend = wh.table(FT.AD_SPEND) if wh.exists(FT.AD_SPEND) else FD.load_ad_spend(t.ad_spend).withColumn("dt", F.to_date("date"))
     return {
         "report_daily_total": lambda a, b: R.report_daily_total(dev, usr, a, b),
         "report_daily_new": lambda a, b: R.report_daily_new(
@@ -259,6 +287,8 @@ def report_builders(spark: SparkSession, wh: Warehouse, t: Tables,
         "report_duration_frequency": lambda a, b: R.report_duration_frequency(spark, ctx, a, b, as_of),
         "report_investor": lambda a, b: R.report_investor(
             spark, videos, DL.attributed_download_daily(spark, attributed, a, b), dev, usr, items, a, b, as_of),
+        "device_retention_by_platform": lambda a, b: R.device_retention_by_platform(dev, a, b, as_of),
+        "ad_spend_daily": lambda a, b: DL.ad_spend_daily(S.in_days(spend, a, b), attributed),
     }
 
 
@@ -324,9 +354,7 @@ def nightly_steps(spark: SparkSession, wh: Warehouse, t: Tables, as_of: _dt.date
         attributed = FD.load_attributed_installs(t.attributed_installs, params.ATTRIBUTION_WINDOW_DAYS)
         wh.replace_changed("attributed_installs", attributed, run_ts,
                            as_of - d(days=params.ATTRIBUTION_WINDOW_DAYS - 1), as_of)
-        spend = FD.load_ad_spend(t.ad_spend).withColumn("dt", F.to_date("date"))
-        fetched = _days(t.ad_spend, "report_day")  # a day whose newest fetch is empty loses its rows
-        wh.replace_changed("ad_spend", spend, run_ts, covered=fetched)
+        FT.store_ad_spend(wh, t.ad_spend, run_ts)
         videos = V.video_daily(V.conform_catalog(t.video_catalog), V.conform_snapshots(t.video_snapshots), as_of)
         wh.replace_changed("video_daily", videos, run_ts, as_of - d(days=params.VIDEO_WINDOW_DAYS - 1), as_of)
 

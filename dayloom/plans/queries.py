@@ -15,6 +15,7 @@ from .. import params
 from ..functions.columns import present
 from ..operators import context as C
 from ..operators import detail as D
+from ..operators.catalog import event_catalog as catalog_events
 from ..operators.people import stitch_people as stitch
 from ..operators.reconcile import reconcile_log_files as reconcile
 from ..session import shared_dir
@@ -39,7 +40,7 @@ def ingest_event_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def event_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return E.event_rejects(_inputs(spark, root).t.app_log)
+    return E.event_rejects(_inputs(spark, root).t.app_log).select("oss_key", "line_no", "reason")
 
 
 def file_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +96,11 @@ def normalize_values(spark: SparkSession, root: str) -> DataFrame:
         "oss_key", "line_no", "prop_timezone", "prop_app_version", "args_href", "args_session_duration")
 
 
+def event_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Which arguments each event carries, in which JSON types and app versions."""
+    return catalog_events(D.normalize_values(_inputs(spark, root).raw))
+
+
 def dedupe_detail_rows(spark: SparkSession, root: str) -> DataFrame:
     i = _inputs(spark, root)
     return D.deduped_items(i.raw, i.t.app_users, i.t.tenant_domains).select(
@@ -229,6 +235,14 @@ def attributed_download_daily(spark: SparkSession, root: str) -> DataFrame:
     return DL.attributed_download_daily(spark, load_attributed_installs(spark, root))
 
 
+def ad_spend_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Ad spend per day and country from the stored fetches, with the day's cost per attributed install."""
+    from . import feeds as FT
+    wh = _warehouse(spark, "ad-spend")
+    FT.store_ad_spend(wh, _inputs(spark, root).t.ad_spend, params.RUN_TS)
+    return DL.ad_spend_daily(wh.table(FT.AD_SPEND), load_attributed_installs(spark, root))
+
+
 # ---- videos ------------------------------------------------------------------------------------------
 
 def _videos(spark: SparkSession, root: str):
@@ -318,6 +332,11 @@ def report_daily_total(spark: SparkSession, root: str) -> DataFrame:
     return R.report_daily_total(*_daily_summaries(_inputs(spark, root)))
 
 
+def device_retention_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    """Devices per day and platform with the shares that return to it after 1, 7 and 30 days."""
+    return R.device_retention_by_platform(_daily_summaries(_inputs(spark, root))[0])
+
+
 def report_daily_new(spark: SparkSession, root: str) -> DataFrame:
     dev, usr = _daily_summaries(_inputs(spark, root))
     return R.report_daily_new(dev, usr, download_daily(spark, root))
@@ -412,6 +431,30 @@ def _built(spark: SparkSession, root: str, label: str):
     return wh, t
 
 
+def stored_events(spark: SparkSession, root: str, label: str):
+    """A warehouse with the events of every log file, their detail rows, first-active days and summaries."""
+    from . import pipeline as P
+    from ..operators.refresh import register_files
+    t = _inputs(spark, root).t
+    wh = _warehouse(spark, label)
+    P.seed_ledger(wh, register_files(t.file_ledger.limit(0), t.app_log))
+    P.ingest(wh, t.app_log, params.RUN_TS, register_files=False)
+    P.build_detail(wh, t.app_users, t.tenant_domains, params.RUN_TS)
+    P.refresh_summaries(wh, params.RUN_TS)
+    return wh, t
+
+
+def remove_redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every log file with the one it is a copy of, and its rows left in the raw and the detail table."""
+    from . import pipeline as P
+    from . import removal as RM
+    wh, t = stored_events(spark, root, "redelivered")
+    files = RM.remove_redelivered_files(wh, t.app_log, params.RUN_TS)
+    for table, name in ((P.RAW, "raw_rows"), (P.DETAIL, "detail_rows")):
+        files = files.join(wh.table(table).groupBy("oss_key").agg(F.count("*").alias(name)), "oss_key", "left")
+    return files.select("oss_key", "copy_of", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("raw_rows", "detail_rows")))
+
+
 def register_log_files(spark: SparkSession, root: str) -> DataFrame:
     """The ledger after a detail build over the logs, then registration of files it did not list."""
     from . import pipeline as P

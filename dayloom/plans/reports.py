@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import params
@@ -22,6 +22,10 @@ from .downloads import day_spine
 from .summaries import in_days
 
 
+# Columns of the retention rates, by their offset in days.
+RATE_NAMES = {1: "next_day_retention_rate", 7: "day_7_retention_rate", 30: "day_30_retention_rate"}
+
+
 def _z():
     return F.lit(0).cast("bigint")
 
@@ -37,31 +41,28 @@ def visitor_days(ctx: DataFrame) -> DataFrame:
     return ctx.filter(F.col("visitor_id").isNotNull() & F.col("dt").isNotNull()).select("dt", "visitor_id").distinct()
 
 
-def returners(active: DataFrame, offsets=params.RETENTION_OFFSETS) -> DataFrame:
-    """(dt, offset, returned): visitors active on dt and again on exactly dt+offset.
+def seen_again(active: DataFrame, keys: list[str], offsets=params.RETENTION_OFFSETS) -> DataFrame:
+    """Add again_N for each offset N: whether the same keys have a row exactly N days later.
 
-    Each activity pair is joined to the same visitor's pair `offset` days
-    later; the join key includes the day, so one very active visitor spreads
-    over as many tasks as it has days.
+    active has one row per keys and day. All offsets are range frames over the same sorted rows,
+    so they share one shuffle, and a partition holds no more rows than there are days.
     """
-    later = active.select(F.col("visitor_id").alias("_v"), F.col("dt").alias("_later"))
-    out = None
-    for n in offsets:
-        hit = active.join(later, (F.col("visitor_id") == F.col("_v")) & (F.date_add("dt", n) == F.col("_later")), "left_semi")
-        part = hit.groupBy("dt").agg(F.count(F.lit(1)).alias("returned")).withColumn("offset", F.lit(n))
-        out = part if out is None else out.unionByName(part)
-    return out
+    days = Window.partitionBy(*keys).orderBy(F.unix_date("dt"))
+    return active.select("*", *[(F.count("*").over(days.rangeBetween(n, n)) > 0).alias(f"again_{n}") for n in offsets])
+
+
+def returners(active: DataFrame, offsets=params.RETENTION_OFFSETS) -> DataFrame:
+    """Per dt: cohort_size visitors, and for each offset N returned_N, those active again on exactly dt+N."""
+    return seen_again(active, ["visitor_id"], offsets).groupBy("dt").agg(
+        F.count("*").alias("cohort_size"), *[F.count_if(f"again_{n}").alias(f"returned_{n}") for n in offsets])
 
 
 def cohort_retention(ctx: DataFrame, as_of: _dt.date = params.AS_OF, offsets=params.RETENTION_OFFSETS) -> DataFrame:
-    active = visitor_days(ctx)
-    cohorts = active.groupBy("dt").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = cohorts.select("dt", "cohort_size", F.explode(F.array(*[F.lit(n) for n in offsets])).alias("offset"))
-    j = grid.join(returners(active, offsets), ["dt", "offset"], "left").withColumn("returned", _zero("returned"))
+    pairs = [F.struct(F.lit(n).cast("int").alias("offset"), F.col(f"returned_{n}").alias("returned")) for n in offsets]
+    j = returners(visitor_days(ctx), offsets).select("dt", "cohort_size", F.inline(F.array(*pairs)))
     rate = F.when(F.date_add("dt", F.col("offset")) > F.date_sub(F.lit(as_of), 1), F.lit(None).cast("decimal(38,9)")).otherwise(
         ratio("returned", "cohort_size"))
-    return j.select("dt", F.col("offset").cast("int").alias("offset"), F.col("cohort_size").cast("bigint"),
-                    F.col("returned").cast("bigint"), rate.alias("rate"))
+    return j.select("dt", "offset", "cohort_size", "returned", rate.alias("rate"))
 
 
 def month_visitors(active: DataFrame, as_of: _dt.date = params.AS_OF) -> DataFrame:
@@ -125,24 +126,21 @@ def session_duration_daily(ctx: DataFrame) -> DataFrame:
 def report_duration_frequency(spark: SparkSession, ctx: DataFrame, first: _dt.date = params.FIRST_DAY,
                               last: _dt.date = params.LAST_DAY, as_of: _dt.date = params.AS_OF) -> DataFrame:
     active = visitor_days(ctx)
-    dau = active.groupBy("dt").agg(F.count(F.lit(1)).alias("dau_uv"))
+    back = returners(active)
     launch = launches(ctx).groupBy("dt").agg(
         F.count(F.lit(1)).alias("app_launch_count"),
         F.round(F.sum("ms") / F.lit(60000), 9).cast("decimal(38,9)").alias("total_duration_min"))
-    ret = returners(active).groupBy("dt").pivot("offset", list(params.RETENTION_OFFSETS)).agg(F.first("returned"))
     days = day_spine(spark, first, last).withColumn("month", F.trunc("dt", "month"))
-    j = (days.join(dau, "dt", "left").join(launch, "dt", "left").join(ret, "dt", "left")
+    j = (days.join(back, "dt", "left").join(launch, "dt", "left")
          .join(month_visitors(active, as_of), "month", "left"))
-    dau_uv = F.coalesce("dau_uv", _z())
+    dau_uv = F.coalesce("cohort_size", _z())
     total = F.coalesce("total_duration_min", F.lit(0).cast("decimal(38,9)"))
-    names = {1: "next_day_retention_rate", 7: "day_7_retention_rate", 30: "day_30_retention_rate"}
     return j.select(
         "dt", dau_uv.alias("dau_uv"), total.alias("total_duration_min"),
         ratio(total, dau_uv).alias("avg_duration_min"),
         _zero("app_launch_count"),
         ratio(F.coalesce("app_launch_count", _z()), dau_uv).alias("avg_visit_freq"),
-        *[mature_ratio(F.coalesce(F.col(str(n)), _z()), dau_uv, "dt", n, as_of).alias(names[n])
-          for n in params.RETENTION_OFFSETS],
+        *[mature_ratio(_zero(f"returned_{n}"), dau_uv, "dt", n, as_of).alias(name) for n, name in RATE_NAMES.items()],
         _zero("mau_uv"),
         ratio(dau_uv, F.coalesce("mau_uv", _z())).alias("dau_mau"),
     )
@@ -150,26 +148,36 @@ def report_duration_frequency(spark: SparkSession, ctx: DataFrame, first: _dt.da
 
 # ---- platform reports over the daily summaries ------------------------------------------------------
 
-def _device_rollup(devices: DataFrame, present_next: DataFrame) -> DataFrame:
-    """Per (dt, platform): device count, duration and consumption sums, devices seen again on dt+1."""
-    nxt = present_next.select(F.col("prop_device_id").alias("_d"), F.col("platform").alias("_p"),
-                              F.col("dt").alias("_n")).distinct()
-    back = devices.join(nxt, (F.col("prop_device_id") == F.col("_d")) & (F.col("platform") == F.col("_p"))
-                        & (F.date_add("dt", 1) == F.col("_n")), "left_semi")
-    kept = back.groupBy("dt", "platform").agg(F.countDistinct("prop_device_id").alias("_next"))
-    sums = devices.groupBy("dt", "platform").agg(
-        F.countDistinct("prop_device_id").alias("device_count"),
-        F.sum("session_duration_sec").alias("_dur"),
-        F.sum("content_consume_count").alias("_consume"),
-    )
-    return sums.join(kept, ["dt", "platform"], "left")
+def _later(day: _dt.date | None, days: int) -> _dt.date | None:
+    return day and day + _dt.timedelta(days=days)
+
+
+def _returning_devices(device_daily: DataFrame, first: _dt.date | None, last: _dt.date | None, offsets) -> DataFrame:
+    """The device rows from first to last with again_N; no day is read but these and those they return on."""
+    needed = in_days(device_daily, first, _later(last, max(offsets)))
+    return in_days(seen_again(needed, ["prop_device_id", "platform"], offsets), first, last)
 
 
-def _platform_report(dev: DataFrame, users: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
-    u = users.groupBy("dt", "platform").agg(F.countDistinct("prop_user_id").alias("user_count"))
-    j = in_days(dev.join(u, ["dt", "platform"], "full"), first, last)
+def device_retention_by_platform(device_daily: DataFrame, first: _dt.date = params.FIRST_DAY, last: _dt.date = params.LAST_DAY,
+                                 as_of: _dt.date = params.AS_OF) -> DataFrame:
+    """Devices per day and platform, and the shares that came back to it after 1, 7 and 30 days.
+
+    A rate is NULL until its return day is over. device_daily also covers the days after `last`.
+    """
+    counts = _returning_devices(device_daily, first, last, params.RETENTION_OFFSETS).groupBy("dt", "platform").agg(
+        F.count("*").alias("device_count"), *[F.count_if(f"again_{n}").alias(f"_{n}") for n in RATE_NAMES])
+    return counts.select("dt", "platform", "device_count", *[
+        mature_ratio(f"_{n}", "device_count", "dt", n, as_of).alias(name) for n, name in RATE_NAMES.items()])
+
+
+def _platform_report(devices: DataFrame, users: DataFrame) -> DataFrame:
+    """Per day and platform: devices (rows with again_1) and users, time spent, consumption and next-day retention."""
+    dev = devices.groupBy("dt", "platform").agg(
+        F.count("*").alias("device_count"), F.sum("session_duration_sec").alias("_dur"),
+        F.sum("content_consume_count").alias("_consume"), F.count_if("again_1").alias("_next"))
+    u = users.groupBy("dt", "platform").agg(F.count("*").alias("user_count"))
     dc = F.coalesce("device_count", _z())
-    return j.select(
+    return dev.join(u, ["dt", "platform"], "full").select(
         "dt", "platform", dc.alias("device_count"), _zero("user_count"),
         ratio(F.coalesce("_dur", F.lit(0.0)), dc, 9).alias("avg_duration_sec"),
         ratio(F.coalesce("_consume", _z()), dc, 9).alias("avg_content_consume_count"),
@@ -179,15 +187,14 @@ def _platform_report(dev: DataFrame, users: DataFrame, first: _dt.date, last: _d
 
 def report_daily_total(device_daily: DataFrame, user_daily: DataFrame, first: _dt.date = params.FIRST_DAY,
                        last: _dt.date = params.LAST_DAY) -> DataFrame:
-    """device_daily and user_daily cover all days, so dt+1 retention sees the day after the range."""
-    return _platform_report(_device_rollup(device_daily, device_daily), user_daily, first, last)
+    """device_daily also covers the day after `last`, for its next-day retention."""
+    return _platform_report(_returning_devices(device_daily, first, last, (1,)), in_days(user_daily, first, last))
 
 
 def report_daily_new(device_daily: DataFrame, user_daily: DataFrame, downloads: DataFrame,
                      first: _dt.date = params.FIRST_DAY, last: _dt.date = params.LAST_DAY) -> DataFrame:
-    new_dev = device_daily.filter(F.col("is_new_device"))
-    new_users = user_daily.filter(F.col("is_new_user"))
-    base = _platform_report(_device_rollup(new_dev, device_daily), new_users, first, last)
+    new_dev = _returning_devices(device_daily, first, last, (1,)).filter(F.col("is_new_device"))
+    base = _platform_report(new_dev, in_days(user_daily, first, last).filter(F.col("is_new_user")))
     dl = in_days(downloads, first, last).select("dt", "platform", "new_download_count")
     j = base.join(dl, ["dt", "platform"], "full")
     dec0 = F.lit(0).cast("decimal(38,9)")
@@ -371,16 +378,15 @@ def report_investor(spark: SparkSession, videos: DataFrame, attributed: DataFram
         F.count_distinct(F.when(F.col("platform") != "h5", F.col("prop_device_id"))).alias("_app_devices"),
         F.sum("session_duration_sec").alias("_dur"))
     usr = user_daily.select("dt", F.col("prop_user_id").alias("visitor_id")).distinct()
-    users = usr.groupBy("dt").agg(F.count(F.lit(1)).alias("active_registered_user_count"))
-    back = returners(usr, (1, 7)).groupBy("dt").pivot("offset", [1, 7]).agg(F.first("returned"))
+    users = returners(usr, (1, 7))
     content = items.groupBy("dt").agg(F.sum("exposure_item_count").alias("_exp"), F.sum("click_item_count").alias("_clk"))
     j = (day_spine(spark, first, last).join(vid, "dt", "left").join(attributed, "dt", "left").join(dev, "dt", "left")
-         .join(users, "dt", "left").join(back, "dt", "left").join(content, "dt", "left"))
+         .join(users, "dt", "left").join(content, "dt", "left"))
     views = F.coalesce("new_video_view_count", _z())
     active_v = F.coalesce("active_video_count", _z())
     downloads = F.coalesce("new_download_count", _z())
     active_d = F.coalesce("active_device_count", _z())
-    cohort = F.coalesce("active_registered_user_count", _z())
+    cohort = F.coalesce("cohort_size", _z())
     exp = F.coalesce("_exp", _z())
     clk = F.coalesce("_clk", _z())
     return j.select(
@@ -394,6 +400,6 @@ def report_investor(spark: SparkSession, videos: DataFrame, attributed: DataFram
         ratio(exp, active_d).alias("avg_content_exposure_count"),
         ratio(clk, active_d).alias("avg_content_click_count"),
         ratio(clk, exp).alias("content_ctr"),
-        mature_ratio(F.coalesce(F.col("1"), _z()), cohort, "dt", 1, as_of).alias("next_day_retention_rate"),
-        mature_ratio(F.coalesce(F.col("7"), _z()), cohort, "dt", 7, as_of).alias("day_7_retention_rate"),
+        mature_ratio(_zero("returned_1"), cohort, "dt", 1, as_of).alias("next_day_retention_rate"),
+        mature_ratio(_zero("returned_7"), cohort, "dt", 7, as_of).alias("day_7_retention_rate"),
     )

@@ -109,9 +109,9 @@ def _checked(lines: DataFrame) -> DataFrame:
 
 
 def event_rejects(lines: DataFrame) -> DataFrame:
-    """Lines refused at ingest, with the first failing test as reason."""
+    """Lines refused at ingest, with the first failing test as reason and the user they name."""
     return _checked(lines).filter(F.col("_reason").isNotNull()).select(
-        "oss_key", "line_no", F.col("_reason").alias("reason")
+        "oss_key", "line_no", F.col("_reason").alias("reason"), F.col("properties.user_id").alias("prop_user_id")
     )
 
 

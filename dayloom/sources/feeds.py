@@ -167,11 +167,15 @@ def load_attributed_installs(rows: DataFrame, window_days: int = 30) -> DataFram
     return not_restated(typed, coverage, ATTRIBUTION_KEYS, "dt").drop("delivery")
 
 
+def latest_fetches(fetches: DataFrame) -> DataFrame:
+    """The newest fetch of each reported day."""
+    latest = fetches.groupBy("report_day").agg(F.max(F.struct("fetched_at", "payload")).alias("_l"))
+    return latest.select("report_day", "_l.*")
+
+
 def load_ad_spend(fetches: DataFrame) -> DataFrame:
     """One row per country of each day's latest fetch; error payloads give no rows."""
-    latest = fetches.groupBy("report_day").agg(F.max(F.struct("fetched_at", "payload")).alias("_l"))
-    parsed = latest.select(
-        F.col("report_day"), F.from_json(F.col("_l.payload"), AD_SPEND_PAYLOAD).alias("_p"))
+    parsed = latest_fetches(fetches).select("report_day", F.from_json("payload", AD_SPEND_PAYLOAD).alias("_p"))
     rows = parsed.select("report_day", F.explode("_p.data.data_list").alias("_r"))
     return rows.select(
         F.col("report_day").cast("timestamp_ntz").alias("date"),
