@@ -337,6 +337,16 @@ def device_retention_by_platform(spark: SparkSession, root: str) -> DataFrame:
     return R.device_retention_by_platform(_daily_summaries(_inputs(spark, root))[0])
 
 
+# Day from which on returns are predicted.
+PREDICTION_DAY = _dt.date(2024, 12, 25)
+
+
+def predict_device_return(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each recently active device is to return within a week, and whether it did."""
+    from .prediction import predict_device_return as predict
+    return predict(_daily_summaries(_inputs(spark, root))[0], PREDICTION_DAY)
+
+
 def report_daily_new(spark: SparkSession, root: str) -> DataFrame:
     dev, usr = _daily_summaries(_inputs(spark, root))
     return R.report_daily_new(dev, usr, download_daily(spark, root))
