@@ -24,15 +24,19 @@ from dayloom.llm.common import map_batches
 
 # Usual wording of short notices and of the first sentences of licence texts, by family.
 TEMPLATES = {
+    "agpl": ["Licensed under the GNU Affero General Public License", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
     "apache-2.0": ["Licensed under the Apache License, Version 2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at apache.org"],
     "bsd": ["Licensed under the BSD License", "Released under the BSD 3-Clause License", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "cc-by": ["Licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-nc": ["Licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-nd": ["Licensed under CC BY-ND 4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "cc-by-sa": ["Licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "gpl": ["This work is licensed under the GNU General Public License, version 3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "isc": ["Licensed under the ISC License", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "lgpl": ["Licensed under the GNU Lesser General Public License", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
     "mit": ["Released under the MIT License", "Licensed under the MIT License", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
     "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain"],
 }
 # Ordinary sentences with words that notices use too.
 OTHER = [
@@ -226,10 +230,11 @@ def train(ordinary: list[str], n: int = 6000, epochs: int = 6, seed: int = 0) ->
 def ordinary_paragraphs(docs: DataFrame, rows: int = 400, text_col: str = "text") -> list[str]:
     """First lines of at most `rows` documents that never speak of licences, to train against.
 
-    `rows` bounds what the driver holds.
+    `rows` bounds what the driver holds. Those with the least hash are taken, so that equal
+    documents give the same model.
     """
     line = F.substring(F.split(text_col, "\n", 2)[0], 1, 1000)
-    return [r[0] for r in docs.where(~F.lower(text_col).rlike("licen[sc]|copyright|permi")).select(line).limit(rows).collect()]
+    return [r[0] for r in docs.where(~F.lower(text_col).rlike("licen[sc]|copyright|permi")).select(line.alias("line")).orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
 
 
 def scan(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -62,3 +62,19 @@ def test_neighbouring_notices_stay_apart(documents, model):
     text = "Released under the MIT License. Licensed under the\nApache License, Version 2.0\nLicensed under CC BY-SA 4.0"
     (row,) = licenses.scan(documents([(1, text)]), model).collect()
     assert {n.family for n in row.notices} == {"mit", "apache-2.0", "cc-by-sa"}
+
+
+def test_lookalikes_are_told_apart(documents, model):
+    """Usual notices with words around them that no template has."""
+    notices = {
+        "agpl": "Mill is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "gpl": "Mill is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "lgpl": "Mill is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "cc-by-nd": "The photographs are licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "cc-by-sa": "The photographs are licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy it.",
+    }
+    rows = [(i, text) for i, text in enumerate(notices.values())]
+    got = {r.doc_id: [n.family for n in r.notices] for r in licenses.scan(documents(rows), model).collect()}
+    assert got == {i: [family] for i, family in enumerate(notices)}
