@@ -15,6 +15,7 @@ from .. import params
 from ..functions.columns import present
 from ..operators import context as C
 from ..operators import detail as D
+from ..operators.audience import similar_posts as posts_alike
 from ..operators.catalog import event_catalog as catalog_events
 from ..operators.people import stitch_people as stitch
 from ..operators.reconcile import reconcile_log_files as reconcile
@@ -297,6 +298,13 @@ def stitch_people(spark: SparkSession, root: str) -> DataFrame:
     return stitch(i.detail)
 
 
+def similar_posts(spark: SparkSession, root: str) -> DataFrame:
+    """For each post, the ten posts most alike in audience."""
+    i = _inputs(spark, root)
+    shared_dir(spark)
+    return posts_alike(C.visitor_identity(i.detail))
+
+
 def approx_daily_visitors(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_daily_visitors(_inputs(spark, root).ctx)
 
