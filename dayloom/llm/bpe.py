@@ -4,13 +4,13 @@ Documents are cut into chunks where a rolling hash of the last bytes has a given
 equal passages give equal chunks wherever they stand. Documents are then sorted by their
 smallest chunk hash: those that share text meet in one task, which encodes each of their
 common chunks once. A cut can fall inside a token, so the text around each join of two
-chunks is encoded anew, out to the nearest places where the encodings on both sides must
-agree with that of the whole text.
+chunks is encoded anew, until its ids agree with those of the chunks on both sides.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from dayloom.llm.common import map_batches, rolling_hash, text_bytes
 from dayloom.llm.tokens import WordCache, byte_values
 
 WINDOW = 16  # bytes that decide on a cut
-MEAN_CHUNK = 2048  # bytes between cuts, on average
+MEAN_CHUNK = 512  # bytes between cuts, on average
 KEPT_BYTES = 64 << 20  # encoded chunks that a task remembers
 # The end of a word: white space that all libraries know after a character that none takes for it.
 WORD_END = re.compile("(?<=[^\\s᠎])[ \n\t\r]")
@@ -40,50 +40,78 @@ def cut_points(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     return [np.concatenate(([a], found[i:j][found[i:j] > a], [b])) for a, b, i, j in zip(offsets[:-1], offsets[1:], at[:-1], at[1:], strict=True)]
 
 
+class Chunk(NamedTuple):
+    """An encoded chunk: the ids between its first and last word end, and what a join is repaired with."""
+
+    start: str  # text up to the second word end
+    first: bytes  # the ids that the chunk's own encoding has for the first whole word
+    ids: bytes
+    last: bytes  # those for the last whole word
+    end: str  # text from the last word end but one
+
+
+def last_word_end(text: str, stop: int) -> int:
+    """Where the last run of white space before `stop` begins, or -1."""
+    at = max(text.rfind(c, 0, stop) for c in " \n\t\r")
+    while at > 0 and text[at - 1].isspace():
+        at -= 1
+    return at
+
+
 class ChunkEncoder:
     """Encodes texts given as chunks; chunks seen before are not encoded again."""
 
     def __init__(self, path: str):
         self.words = WordCache(path)
-        self.chunks: dict[bytes, tuple[str, bytes, str] | str] = {}
+        self.chunks: dict[bytes, Chunk | str] = {}
         self.held = 0
 
-    def _chunk(self, raw: bytes) -> tuple[str, bytes, str] | str:
-        """Text before the first word end, ids from there to the last one, text after it.
-
-        A chunk without two word ends is returned as text.
-        """
+    def _encoded(self, text: str) -> Chunk | str:
+        """The encoded chunk, or its text if it has no whole word between two word ends."""
+        first = WORD_END.search(text)
+        second = first and WORD_END.search(text, first.end())
+        last = last_word_end(text, len(text)) if second else -1
+        before = last_word_end(text, last) if second else -1
+        if not second or last < second.start() or before < first.start() or not (WORD_END.match(text, last) and WORD_END.match(text, before)):
+            return text
+        ids = self.words.encode(text[first.start() : last])
+        n_first, n_last = (len(self.words.encode(text[a:b])) for a, b in ((first.start(), second.start()), (before, last)))
+        return Chunk(text[: second.start()], ids[:n_first], ids, ids[len(ids) - n_last :], text[before:])
+
+    def _chunk(self, raw: bytes) -> Chunk | str:
         known = self.chunks.get(raw)
         if known is None:
-            text = raw.decode("utf-8")
-            first, last = WORD_END.search(text), max(map(text.rfind, " \n\t\r"))
-            while last > 0 and text[last - 1].isspace():
-                last -= 1
-            if first and last > first.start() and WORD_END.match(text, last):
-                known = text[: first.start()], self.words.encode(text[first.start() : last]), text[last:]
-            else:
-                known = text
+            known = self._encoded(raw.decode("utf-8"))
             if self.held > KEPT_BYTES:
                 self.chunks.clear()
                 self.held = 0
             self.chunks[raw] = known
-            self.held += 4 * len(raw)
+            self.held += 4 * len(raw) + 500
         return known
 
     def encode(self, chunks: list[bytes]) -> bytes:
-        """Ids of the joined chunks, as the tokenizer gives for the whole text."""
-        if len(chunks) == 1 and len(chunks[0]) < MEAN_CHUNK:
-            return self.words.encode(chunks[0].decode("utf-8"))
-        out, open_text = [], ""
+        """Ids of the joined chunks, as the tokenizer gives for the whole text.
+
+        The text around a join is encoded anew, with a whole word of the chunk on either side.
+        Those words must get the ids that they have in their chunks. If they don't, the text
+        encoded anew grows to the whole of the joined chunks.
+        """
+        out, open_text, left = [], "", b""
         for raw in chunks:
             chunk = self._chunk(raw)
             if isinstance(chunk, str):
                 open_text += chunk
-            else:
-                head, ids, tail = chunk
-                out += [self.words.encode(open_text + head), ids]
-                open_text = tail
-        return b"".join([*out, self.words.encode(open_text)])
+                continue
+            joined = self.words.encode(open_text + chunk.start)
+            stop = len(joined) - len(chunk.first)
+            if stop < len(left) or joined[: len(left)] != left or joined[stop:] != chunk.first:
+                return self.words.encode(b"".join(chunks).decode("utf-8"))
+            out += [joined[len(left) : stop], chunk.ids]
+            open_text, left = chunk.end, chunk.last
+        rest = self.words.encode(open_text)
+        if rest[: len(left)] != left:
+            return self.words.encode(b"".join(chunks).decode("utf-8"))
+        return b"".join([*out, rest[len(left) :]])
 
 
 @F.arrow_udf(LongType())

@@ -63,6 +63,18 @@ def test_chunks_repaired_at_every_join(libraries, monkeypatch):
     assert sum(isinstance(c, tuple) for c in encoder.chunks.values()) > 5
 
 
+def test_joins_that_disagree_are_encoded_anew(libraries):
+    library, encoder = libraries[FILES[0]][0], bpe.ChunkEncoder(os.path.join(os.environ["TOKENIZER_DIR"], FILES[0]))
+    text = "one two three fo", "ur five six sev", "en eight nine"
+    chunks = [t.encode() for t in text]
+    ids = library.encode("".join(text), add_special_tokens=False).ids
+    assert ids_of(encoder.encode(chunks)).tolist() == ids
+    known = encoder.chunks[chunks[1]]
+    for wrong in ({"first": b"\0\0\0\0"}, {"last": b"\0\0\0\0"}):
+        encoder.chunks[chunks[1]] = known._replace(ids=b"", **wrong)
+        assert ids_of(encoder.encode(chunks)).tolist() == ids
+
+
 def test_encode_and_decode_round_trip(documents, libraries, tokenizer_dir):
     rows = [*enumerate(ODD), (3, None), (None, "no id"), (3, "a \n b")]
     path = os.path.join(tokenizer_dir, FILES[0])
