@@ -63,3 +63,6 @@ DOWNLOAD_LOOKBACK_DAYS = 90
 VIDEO_WINDOW_DAYS = 30
 ATTRIBUTION_WINDOW_DAYS = 30
 IOS_FILE_WINDOW_DAYS = 8
+
+# Parts of the first-active tables, by a hash of the id: a merge rewrites those whose ids changed.
+FIRST_ACTIVE_BUCKETS = 64

@@ -193,17 +193,28 @@ def replay_file_date(wh: Warehouse, lines: DataFrame, file_date: _dt.date, users
 
 # ---- summaries --------------------------------------------------------------------------------------
 
+def replace_ids(wh: Warehouse, table: str, key: str, ids: DataFrame, rows: DataFrame) -> None:
+    """Put rows (key, first_active_date and stamp) in place of all stored ones of the ids.
+
+    The table is stored in buckets by a hash of the id, and only those of the ids are rewritten.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(params.FIRST_ACTIVE_BUCKETS)).cast("int")
+    new = rows.select(key, "first_active_date", STAMP, bucket.alias("bucket"))
+    if not wh.exists(table):
+        wh.replace_partitions(table, new.repartition("bucket"), partition_by="bucket")
+        return
+    touched = {r[0] for r in ids.select(bucket).distinct().collect()}
+    if touched:
+        others = wh.table(table).filter(F.col("bucket").isin(*touched)).join(ids, key, "left_anti")
+        wh.replace_partitions(table, others.unionByName(new).repartition("bucket").checkpoint(), touched, "bucket")
+
+
 def _merge_first(wh: Warehouse, table: str, new_rows: DataFrame, key: str, run_ts) -> None:
-    """Upsert first-active days from new rows."""
+    """Upsert first-active days from new rows; only inserted and moved rows are written and get a new stamp."""
     existing = wh.table(table) if wh.exists(table) else None
     merged = S.merge_first_active(existing, S.first_active(new_rows, key), key)
-    now = F.lit(run_ts).cast("timestamp_ntz")
-    if existing is None:
-        out = merged.select(key, "first_active_date", now.alias(STAMP))
-    else:  # only inserted and moved rows get a new stamp
-        out = merged.join(existing.select(key, F.col(STAMP).alias("_old_stamp")), key, "left").select(
-            key, "first_active_date", F.when(F.col("changed"), now).otherwise(F.col("_old_stamp")).alias(STAMP))
-    wh.overwrite(table, out)
+    changed = wh.stamp(merged.filter("changed"), run_ts).select(key, "first_active_date", STAMP).checkpoint()
+    replace_ids(wh, table, key, changed.select(key), changed)
 
 
 def outdated_days(wh: Warehouse, rows: DataFrame) -> list[_dt.date]:

@@ -173,3 +173,22 @@ def test_a_stop_while_a_table_is_rewritten_keeps_its_rows(spark, wh):
     assert wh.table("ledger").count() == 3
     wh.overwrite("ledger", wh.table("ledger").where("id > 0"))
     assert sorted(r.id for r in wh.table("ledger").collect()) == [1, 2]
+
+
+def test_a_merge_rewrites_only_the_buckets_of_changed_ids(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "buckets"))
+
+    def merge(day, run, *devices):
+        rows = spark.createDataFrame([(d, dt.date(2024, 12, day)) for d in devices], "prop_device_id string, dt date")
+        P._merge_first(wh, P.DEVICE_FIRST, rows, "prop_device_id", dt.datetime(2025, 1, run))
+        table = wh.table(P.DEVICE_FIRST)
+        files = {r[0] for r in table.select(F.input_file_name()).distinct().collect()}
+        return files, {r.prop_device_id: (r.first_active_date.day, r.update_time.day) for r in table.collect()}
+
+    ids = [f"d{i}" for i in range(200)]
+    files, stored = merge(5, 1, *ids)
+    assert stored == dict.fromkeys(ids, (5, 1)) and len(files) > 10
+    assert merge(6, 2, *ids) == (files, stored)
+    moved, now = merge(4, 3, "d7", "new")
+    assert now == stored | {"d7": (4, 3), "new": (4, 3)}
+    assert 1 <= len(files - moved) <= 2
