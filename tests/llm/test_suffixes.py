@@ -67,3 +67,15 @@ def test_equals_all_strings(documents, monkeypatch, shard):
 
 def test_no_documents(documents):
     assert S.repeated_passages(documents([])).count() == 0
+
+
+def test_groups_of_labels_keep_shards_from_meeting(monkeypatch):
+    monkeypatch.setattr(S, "SHARD_BYTES", 1 << 13)
+    rng = np.random.default_rng(3)
+    pieces = sorted({bytes(row) for row in rng.integers(97, 123, (1200, 100), np.uint8)})
+    documents, groups = rng.integers(0, 900, len(pieces)), rng.integers(0, 2048, len(pieces))
+    expected = S.first_documents(pieces, documents)
+    judged, whole = [], S.first_documents
+    monkeypatch.setattr(S, "first_documents", lambda own, ids: judged.append(sum(map(len, own))) or whole(own, ids))
+    assert (S.bits_by_group(pieces, documents, groups) == expected).all()
+    assert max(judged) <= 2 * S.SHARD_BYTES
