@@ -89,3 +89,14 @@ def test_channel_keys_and_home_roles(events):
         ("product:p", None), ("post:q", "star:null"), (None, "kol:9")]
     assert sorted((r.event_name, r.module, r.is_exposure, r.is_click) for r in channels.home_module_roles(rows).collect()) == [
         ("c_home_brand", "brand", False, True), ("v_home_feeds", "feeds", True, False)]
+
+
+def test_dedupe_sorts_rows_only_after_dealing_them(spark):
+    rows = spark.createDataFrame([("h", "a", "x", False), ("h", "b", None, False), ("s", "c", "y", True), ("s", "c", "y", True)],
+                                 "hash_id string, raw_event_id string, event_name string, salvaged boolean")
+    deduped = D.dedupe_detail_rows(rows)
+    plan = deduped._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
+    got = deduped.collect()
+    assert sorted((r.raw_event_id, r.event_name, r.dropped_rows) for r in got if not r.salvaged) == [("b", None, 1)]
+    assert len({r.hash_id for r in got}) == 3
