@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dayloom.functions.columns import clean_id, clean_sku, platform, ratio, url_host, visitor_id
 from dayloom.functions.items import item_list
 from dayloom.functions.referral import BASE62_DIGITS, referral_user_id
-from dayloom.functions.zones import business_date
+from dayloom.functions.zones import business_date, client_zone
 
 
 def one_col(spark, values, typ="string"):
@@ -103,3 +103,7 @@ def test_business_date(spark):
     d1, d2 = dt.date(2024, 10, 1), dt.date(2024, 10, 2)
     assert got == [d1, d1, d1, d1, d1, None, None]
     assert d2 not in got
+
+
+def test_client_zone_names_its_column_once_for_each_test(spark):
+    assert str(client_zone("zone_of_client")).count("zone_of_client") < 12
