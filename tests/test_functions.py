@@ -11,6 +11,8 @@ from dayloom.functions.columns import clean_id, clean_sku, platform, ratio, url_
 from dayloom.functions.items import item_list
 from dayloom.functions.referral import BASE62_DIGITS, referral_user_id
 from dayloom.functions.zones import business_date, client_zone
+from dayloom.sources.event_logs import ingest_event_logs
+from dayloom.sources.tables import SCHEMAS
 
 
 def one_col(spark, values, typ="string"):
@@ -107,3 +109,14 @@ def test_business_date(spark):
 
 def test_client_zone_names_its_column_once_for_each_test(spark):
     assert str(client_zone("zone_of_client")).count("zone_of_client") < 12
+
+
+def test_log_arguments_are_searched_once(spark):
+    fields = "spark.sql.debug.maxToStringFields"
+    old = spark.conf.get(fields)
+    spark.conf.set(fields, "1000")
+    try:
+        plan = ingest_event_logs(spark.createDataFrame([], SCHEMAS["app_log"]))._jdf.queryExecution().analyzed().toString()
+    finally:
+        spark.conf.set(fields, old)
+    assert plan.count("try_variant_get(") == 2  # args and ext
