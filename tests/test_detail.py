@@ -100,3 +100,13 @@ def test_dedupe_sorts_rows_only_after_dealing_them(spark):
     got = deduped.collect()
     assert sorted((r.raw_event_id, r.event_name, r.dropped_rows) for r in got if not r.salvaged) == [("b", None, 1)]
     assert len({r.hash_id for r in got}) == 3
+
+
+def test_events_are_shuffled_before_they_are_expanded(spark):
+    users = spark.createDataFrame([], "user_id string, email string")
+    domains = spark.createDataFrame([], "domain string, tenant_code string, deleted int")
+    rows = D.build_event_detail(raw_events(spark, {"args_spu": '["p","q","r"]'}), users, domains)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Generate posexplode", 1)
+    assert "hashpartitioning(logAt_timestamp" in below and "Exchange hashpartitioning" not in above
+    assert sorted(r.product_code for r in rows.collect()) == ["p", "q", "r"]
