@@ -127,6 +127,18 @@ def test_replace_by_file_keeps_other_files_rows(spark):
     assert got == [("f1", 10), ("f1", 20), ("f2", 3), ("f2", 4)]
 
 
+def test_replace_by_file_rewrites_only_days_that_hold_the_files(spark):
+    from dayloom.plans import pipeline as P
+    wh = _wh(spark)
+    schema = "oss_key string, v int, dt date"
+    P.replace_by_file(wh, "t", spark.createDataFrame([("f1", 1, D(2024, 11, 1)), ("f2", 2, D(2024, 11, 2)), ("f1", 3, None)], schema))
+    stored = {day: {f for f in wh.table("t").inputFiles() if f"dt={day}" in f} for day in ("2024-11-01", "2024-11-02", "__HIVE")}
+    P.replace_by_file(wh, "t", spark.createDataFrame([("f2", 4, D(2024, 11, 1)), ("f2", 5, D(2024, 11, 2)), ("f2", 6, None)], schema))
+    left = set(wh.table("t").inputFiles())
+    assert all(stored.values()) and [files <= left for files in stored.values()] == [True, False, True]
+    assert sorted((r.oss_key, r.v) for r in wh.table("t").collect()) == [("f1", 1), ("f1", 3), ("f2", 4), ("f2", 5), ("f2", 6)]
+
+
 def test_purge_files_removes_dated_and_undated_rows(spark):
     from dayloom.plans import pipeline as P
     wh = _wh(spark)
