@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dayloom.llm.common import map_batches, row_slices, text_bytes
+from dayloom.session import SHUFFLE_CLEANUP
 
 WIDTH = 5  # words in a window
 SIMILARITY = 0.8
@@ -276,6 +277,7 @@ def near_copy_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     key in its label. Repeated ids do not join different texts. The id in a label is NULL only
     if no row of the class has one.
     """
+    docs.sparkSession.conf.set(SHUFFLE_CLEANUP, "true")  # there are dozens of queries, and each shuffles
     rows = docs.select(F.col(id_col).cast("long").alias("id"), text_key(text_col).alias("key"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def start():

@@ -1,5 +1,6 @@
 """Near copies against comparing all pairs of texts."""
 
+import time
 from collections import Counter
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 
 from dayloom.llm import near
 from dayloom.llm.common import text_bytes
+from dayloom.session import SHUFFLE_CLEANUP
 
 
 def shingles(text):
@@ -111,3 +113,22 @@ def test_copies_among_longer_texts_with_the_same_passage(documents):
     texts = [f"{passage} {' '.join(f't{i}_{k}' for k in range(200 if i % 2 else 8))}" for i in range(400)]
     got = {r.doc_id: r.class_id for r in near.classify(documents(list(enumerate(texts)))).collect()}
     assert got == {i: i if i % 2 else 0 for i in range(len(texts))}
+
+
+def test_shuffled_rows_go_with_each_query(spark, documents):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        return {n for n in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in n and n.endswith(".data")}
+
+    before, setting = shuffles(), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "false")
+    try:
+        assert near.classify(documents(list(enumerate(corpus())))).count() == len(corpus())
+        for _ in range(50):  # they are removed in the background
+            if shuffles() <= before:
+                break
+            time.sleep(0.2)
+        assert shuffles() <= before
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, setting)
