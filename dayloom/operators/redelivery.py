@@ -14,6 +14,13 @@ def _shortest(key: str):
     return F.min(F.struct(F.length(key).alias("length"), F.col(key).alias("key")))["key"]
 
 
+def different_lines(lines: DataFrame) -> DataFrame:
+    """The different lines of each file: oss_key and line, a hash of 32 bytes, half as long as its text."""
+    content = [c for c in lines.columns if c not in DELIVERY_COLUMNS]
+    line = F.unhex(F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256))
+    return lines.select("oss_key", line.alias("line")).distinct()
+
+
 def redelivered_files(lines: DataFrame) -> DataFrame:
     """Per oss_key, copy_of: the staying file that holds all its different lines; NULL for a file that stays.
 
@@ -21,9 +28,7 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     are. It is compared only with larger files that hold its rarest line, since any file that
     holds all of its lines holds that one too.
     """
-    content = [c for c in lines.columns if c not in DELIVERY_COLUMNS]
-    line = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
-    held = lines.select("oss_key", line.alias("line")).distinct().checkpoint()
+    held = different_lines(lines).checkpoint()
     sums = {f"h{seed}": F.sum(F.xxhash64(F.lit(seed), "line").cast("decimal(38,0)")) for seed in (0, 1)}
     sets = held.groupBy("oss_key").agg(F.count("*").alias("n"), *(c.alias(name) for name, c in sums.items()))
     same = ["n", *sums]

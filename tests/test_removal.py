@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from dayloom.operators.redelivery import redelivered_files
+from dayloom.operators.redelivery import different_lines, redelivered_files
 from dayloom.plans import pipeline as P
 from dayloom.plans import removal as RM
 from dayloom.plans.warehouse import STAMP, Warehouse
@@ -70,6 +70,12 @@ def test_copies_and_parts_of_other_files_are_found(spark):
     assert got["b"] == got["a"] == "w1" and got["z"] == "lone"
 
 
+def test_lines_are_compared_by_short_hashes(spark):
+    lines = different_lines(spark.createDataFrame([("a", 1, "x"), ("a", 2, "x"), ("b", 1, "x"), ("b", 2, None)], "oss_key string, line_no int, args string"))
+    got = sorted((r.oss_key, len(r.line)) for r in lines.collect())
+    assert dict(lines.dtypes)["line"] == "binary" and got == [("a", 32), ("b", 32), ("b", 32)]
+
+
 def test_redelivered_files_are_taken_out_again(spark, tables):
     t, lines = tables
     suffix = "-again.log"
