@@ -148,6 +148,26 @@ def test_a_purged_file_with_a_refused_line_stays_pending(spark, wh, small):
     assert states() == {a: 0, b: 1} and [r.oss_key for r in wh.table(P.REJECTS).collect()] == [b]
 
 
+def test_a_large_batch_is_built_in_runs_of_file_dates(spark, wh, small, monkeypatch):
+    dims = [read_table(spark, small, n) for n in ("app_users", "tenant_domains")]
+    files = [f"archived/2024-10-{k}.log" for k in ("26/a", "26/b", "27/c", "28/d", "29/e")]
+    P.seed_ledger(wh, spark.createDataFrame([], SCHEMAS["file_ledger"]))
+    P.ingest(wh, _lines(spark, *((f, no, None, True) for f in files for no in range(2))), T1)
+    steps, put = [], P.replace_by_file
+
+    def noted(wh, table, batch):
+        steps.append(sorted({r.oss_key for r in batch.collect()}))
+        put(wh, table, batch)
+
+    monkeypatch.setattr(P, "replace_by_file", noted)
+    monkeypatch.setattr(P, "EVENTS_AT_ONCE", 4, raising=False)
+    assert P.build_detail(wh, *dims, T1) == [D(2024, 10, 26)]
+    assert steps == [files[:2], files[2:4], files[4:]]
+    rows = sorted((r.oss_key, r.dt) for r in wh.table(P.DETAIL).collect())
+    assert rows == [(f, D(2024, 10, 26)) for f in files]  # the second line of each file is a copy
+    assert {r.analyze_state for r in wh.table(P.LEDGER).collect()} == {1}
+
+
 def test_a_repeated_batch_adds_no_undated_rows(spark, wh, small):
     dims = [read_table(spark, small, n) for n in ("app_users", "tenant_domains")]
     lines = _lines(spark, ("archived/2024-10-27/a.log", 0, "No/Zone", True))
