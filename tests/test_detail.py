@@ -1,6 +1,7 @@
 """The steps from raw events to detail rows, on small rows worked out by hand."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -110,3 +111,12 @@ def test_events_are_shuffled_before_they_are_expanded(spark):
     above, below = plan.split("Generate posexplode", 1)
     assert "hashpartitioning(logAt_timestamp" in below and "Exchange hashpartitioning" not in above
     assert sorted(r.product_code for r in rows.collect()) == ["p", "q", "r"]
+
+
+def test_columns_that_nobody_reads_are_not_shuffled(spark):
+    users = spark.createDataFrame([], "user_id string, email string")
+    domains = spark.createDataFrame([], "domain string, tenant_code string, deleted int")
+    rows = D.build_event_detail(raw_events(spark, {"args_spu": "p"}), users, domains).select("hash_id", "product_code")
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffled = plan.split("Exchange hashpartitioning(logAt_timestamp", 1)[1].splitlines()[1].split("AS raw_event_id", 1)[1]
+    assert set(re.findall(r", (\w+)#", shuffled)) == {*D.SHARED_BY_COPIES, "event_name", "args_spu", "args_post"}
